@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kursbuch.functions.parsing import canonical_ticker, month_key
+from kursbuch.operators.prices import PRICE_CTES_SQL
 
 DEFAULT_TC_BPS = 10.0
 
@@ -253,14 +254,7 @@ def melt_prices(wide: DataFrame, id_columns: list[str], date_column: str = "Date
 
 # Reference SQL (DuckDB): the backtest's building blocks as common table
 # expressions over the ``quotes``, ``holdings`` and ``portfolios`` views.
-BACKTEST_CTES_SQL = """
-prices AS (
-  SELECT ticker, dt, k.price AS price FROM (
-    SELECT upper(trim(ticker)) AS ticker, CAST(quote_ts AS DATE) AS dt,
-           max({'quote_ts': quote_ts, 'loaded_at': loaded_at, 'price': close_eur}) AS k
-    FROM quotes WHERE close_eur IS NOT NULL AND NOT isnan(close_eur) GROUP BY 1, 2)),
-lagged AS (SELECT dt, ticker, price, lag(price) OVER (PARTITION BY ticker ORDER BY dt) AS prev FROM prices),
-returns AS (SELECT dt, ticker, price / prev - 1 AS r FROM lagged WHERE prev IS NOT NULL AND prev <> 0),
+BACKTEST_CTES_SQL = PRICE_CTES_SQL + """,
 members AS (SELECT DISTINCT portfolio_id, upper(trim(ticker)) AS ticker FROM holdings),
 params AS (SELECT portfolio_id, CAST(start_cash AS DOUBLE) AS start_cash,
                   coalesce(CAST(tc_bps AS DOUBLE), 10.0) AS tc_bps, start_date, end_date FROM portfolios),
@@ -298,3 +292,27 @@ BACKTEST_DAILY_SQL = f"WITH {BACKTEST_CTES_SQL} SELECT portfolio_id, dt, r_port,
 
 # Reference SQL (DuckDB) for the monthly turnover of every portfolio.
 MONTHLY_TURNOVER_SQL = f"WITH {BACKTEST_CTES_SQL} SELECT portfolio_id, m, month_index, turnover FROM turnover"
+
+# Reference SQL (DuckDB) for the mean target weight per member and month.
+ASSET_EXPOSURE_SQL = f"""WITH {BACKTEST_CTES_SQL}
+SELECT portfolio_id, m, ticker, avg(1.0 / n) AS avg_weight, count(*) AS n_days FROM kept GROUP BY 1, 2, 3"""
+
+# Reference SQL (DuckDB) for the largest weights on each portfolio's last day.
+TOP_WEIGHTS_SQL = f"""WITH {BACKTEST_CTES_SQL},
+last AS (SELECT k.*, 1.0 / k.n AS weight FROM kept k
+         QUALIFY dt = max(dt) OVER (PARTITION BY portfolio_id))
+SELECT portfolio_id, CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY weight DESC, ticker) AS INTEGER)
+       AS rank, ticker, weight, dt FROM last QUALIFY rank <= 5"""
+
+# Reference SQL (DuckDB) for the last ten backtest rows.
+LATEST_ROWS_SQL = f"""WITH {BACKTEST_CTES_SQL}
+SELECT portfolio_id, CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY dt DESC) AS INTEGER) AS rank,
+       dt, r_port, equity, m, cost_applied FROM daily QUALIFY rank <= 10"""
+
+# Reference SQL (DuckDB) for the basket membership check.
+BASKET_MEMBERSHIP_CHECK_SQL = f"""WITH {BACKTEST_CTES_SQL},
+req AS (SELECT portfolio_id, upper(trim(ticker)) AS ticker, count(*) AS n_requests FROM holdings GROUP BY 1, 2),
+priced AS (SELECT DISTINCT portfolio_id, ticker FROM mr),
+inb AS (SELECT DISTINCT portfolio_id, ticker FROM kept)
+SELECT r.portfolio_id, r.ticker, r.n_requests, p.ticker IS NOT NULL AS has_returns, b.ticker IS NOT NULL AS in_basket
+FROM req r LEFT JOIN priced p USING (portfolio_id, ticker) LEFT JOIN inb b USING (portfolio_id, ticker)"""

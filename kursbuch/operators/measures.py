@@ -212,3 +212,122 @@ def portfolio_with_macro(fact: DataFrame, portfolios: DataFrame, rate_days: Data
     return f.join(r, ["rate_area", "dt"], "left").select(
         "portfolio_id", "dt", "port_value", "port_ret", "rate_area", "policy_rate_pct"
     )
+
+
+def _fact_ctes_sql() -> str:
+    from kursbuch.operators.backtest import BACKTEST_CTES_SQL
+    from kursbuch.operators.rolling import _trading_day_risk_sql
+
+    base = """(SELECT d.portfolio_id, d.dt, d.equity AS port_value, d.r_port AS port_ret,
+        d.equity / max(d.equity) OVER (PARTITION BY d.portfolio_id ORDER BY d.dt ROWS UNBOUNDED PRECEDING) - 1
+          AS drawdown, CAST(p.rf_annual AS DOUBLE) AS rf_annual
+      FROM daily d LEFT JOIN portfolios p USING (portfolio_id))"""
+    risk = _trading_day_risk_sql("portfolio_id", "port_ret", "rf_annual", base,
+                                 extra="port_value, port_ret, drawdown, rf_annual,")
+    return f"""{BACKTEST_CTES_SQL},
+fact AS (
+  SELECT f.portfolio_id, f.dt, f.port_value, f.port_ret, f.drawdown, f.vol_60d, f.sharpe_60d,
+         f.var95_252, f.es95_252, 1.0 / nm.n AS weight_each
+  FROM ({risk}) f LEFT JOIN nm USING (portfolio_id))"""
+
+
+FACT_CTES_SQL = _fact_ctes_sql()
+
+# Reference SQL (DuckDB) for the daily reporting fact.
+PORTFOLIO_DAILY_FACT_SQL = f"WITH {FACT_CTES_SQL} SELECT * FROM fact"
+
+# Reference SQL (DuckDB) for the monthly roll-up of the fact.
+PERIOD_MEASURES_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT portfolio_id, CAST(date_trunc('month', dt) AS DATE) AS m, count(*) AS n_days,
+       max(port_value) AS port_value, avg(port_ret) AS avg_ret, avg(drawdown) AS avg_drawdown,
+       avg(vol_60d) AS avg_vol_60d, avg(sharpe_60d) AS avg_sharpe_60d,
+       avg(var95_252) AS avg_var95_252, avg(es95_252) AS avg_es95_252
+FROM fact GROUP BY 1, 2"""
+
+_CELLS_SQL = """cells AS (
+  SELECT portfolio_id, CAST(date_trunc('month', dt) AS DATE) AS m, max(dt) AS as_of,
+         arg_max(port_value, dt) AS last_value, max(port_value) AS peak_value FROM fact GROUP BY 1, 2),
+anchor AS (SELECT portfolio_id, min(dt) AS d0, arg_min(port_value, dt) AS v0 FROM fact GROUP BY 1)"""
+
+# Reference SQL (DuckDB) for the selection anchors per portfolio and month.
+SELECTION_ANCHORS_SQL = f"""WITH {FACT_CTES_SQL}, {_CELLS_SQL}
+SELECT c.portfolio_id, c.m, a.d0, a.v0, c.as_of FROM cells c JOIN anchor a USING (portfolio_id)"""
+
+# Reference SQL (DuckDB) for the return from the selection start to each month.
+SELECTED_RETURN_SQL = f"""WITH {FACT_CTES_SQL}, {_CELLS_SQL}
+SELECT c.portfolio_id, c.m, (c.peak_value - a.v0) / nullif(a.v0, 0) AS return_peak,
+       (c.last_value - a.v0) / nullif(a.v0, 0) AS return_last
+FROM cells c JOIN anchor a USING (portfolio_id)"""
+
+# Reference SQL (DuckDB) for the year-to-date return.
+YTD_RETURN_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT portfolio_id, dt, port_value / nullif(first_value(port_value) OVER (
+         PARTITION BY portfolio_id, year(dt) ORDER BY dt ROWS UNBOUNDED PRECEDING), 0) - 1 AS ytd
+FROM fact"""
+
+# Reference SQL (DuckDB) for the calendar-day CAGR over the selection.
+CALENDAR_CAGR_SQL = f"""WITH {FACT_CTES_SQL},
+s AS (SELECT portfolio_id, min(dt) AS d0, max(dt) AS d1, arg_min(port_value, dt) AS v0,
+             arg_max(port_value, dt) AS v1, max(port_value) AS peak FROM fact GROUP BY 1)
+SELECT portfolio_id, d0, d1, CAST(d1 - d0 AS INTEGER) AS days,
+       CASE WHEN d1 - d0 > 0 AND v0 <> 0 THEN pow(v1 / v0, 365.0 / (d1 - d0)) - 1 END AS cagr_last,
+       CASE WHEN d1 - d0 > 0 AND v0 <> 0 THEN pow(peak / v0, 365.0 / (d1 - d0)) - 1 END AS cagr_peak
+FROM s"""
+
+# Reference SQL (DuckDB) for the year-over-year change.
+YOY_RETURN_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT f.portfolio_id, f.dt, f.port_value / nullif(l.port_value, 0) - 1 AS yoy
+FROM fact f LEFT JOIN fact l ON l.portfolio_id = f.portfolio_id
+  AND l.dt = CAST(f.dt - INTERVAL 1 YEAR AS DATE)"""
+
+# Reference SQL (DuckDB) for the 60-day Sharpe trend arrow.
+SHARPE_TREND_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT f.portfolio_id, f.dt,
+       CASE WHEN f.sharpe_60d IS NULL OR p.sharpe_60d IS NULL THEN '{TREND_FLAT}'
+            WHEN f.sharpe_60d > p.sharpe_60d + 0.05 THEN '{TREND_UP}'
+            WHEN f.sharpe_60d < p.sharpe_60d - 0.05 THEN '{TREND_DOWN}' ELSE '{TREND_FLAT}' END AS trend
+FROM fact f LEFT JOIN fact p ON p.portfolio_id = f.portfolio_id AND p.dt = f.dt - 5"""
+
+# Reference SQL (DuckDB) for the KPI strip.
+KPI_STRIP_SQL = f"""WITH {FACT_CTES_SQL},
+y AS (SELECT portfolio_id, dt, port_value / nullif(first_value(port_value) OVER (
+        PARTITION BY portfolio_id, year(dt) ORDER BY dt ROWS UNBOUNDED PRECEDING), 0) - 1 AS ytd FROM fact),
+last AS (SELECT f.* , y.ytd FROM fact f JOIN y USING (portfolio_id, dt)
+         QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY dt DESC) = 1),
+g AS (SELECT portfolio_id, pow(arg_max(port_value, dt) / nullif(arg_min(port_value, dt), 0), 252.0 / count(*)) - 1
+             AS cagr, min(drawdown) AS max_drawdown FROM fact GROUP BY 1)
+SELECT l.portfolio_id, l.dt AS as_of, l.ytd, g.cagr, g.max_drawdown, l.vol_60d, l.sharpe_60d,
+       l.var95_252, l.es95_252
+FROM last l JOIN g USING (portfolio_id)"""
+
+# Reference SQL (DuckDB) for the drawdown and VaR alerts.
+RISK_ALERTS_SQL = f"""WITH {FACT_CTES_SQL},
+l AS (SELECT portfolio_id, max(dt) AS last_dt, min(drawdown) AS max_drawdown FROM fact GROUP BY 1),
+v AS (SELECT f.portfolio_id, quantile_cont(f.port_ret, 0.05) AS latest_var FROM fact f JOIN l USING (portfolio_id)
+      WHERE f.dt >= l.last_dt - 251 GROUP BY 1)
+SELECT portfolio_id, max_drawdown, latest_var, coalesce(max_drawdown < -0.15, false) AS dd_alert,
+       coalesce(latest_var < -0.02, false) AS var_alert,
+       concat_ws('{BANNER_SEPARATOR}', CASE WHEN max_drawdown < -0.15 THEN '{DRAWDOWN_MESSAGE}' END,
+                 CASE WHEN latest_var < -0.02 THEN '{VAR_MESSAGE}' END) AS banner
+FROM l JOIN v USING (portfolio_id)"""
+
+# Reference SQL (DuckDB) for the trailing-span returns.
+TRAILING_PERIOD_RETURNS_SQL = f"""WITH {FACT_CTES_SQL},
+l AS (SELECT portfolio_id, max(dt) AS last_dt FROM daily GROUP BY 1),
+spans(span, k) AS (VALUES ('1M', 1), ('3M', 3), ('1Y', 12), ('ALL', NULL))
+SELECT d.portfolio_id, s.span, count(*) AS n_days, product(1 + d.r_port) - 1 AS span_return
+FROM daily d JOIN l USING (portfolio_id), spans s
+WHERE s.k IS NULL OR d.dt >= CAST(l.last_dt - to_months(s.k) AS DATE)
+GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB) for the prevailing policy rate on each fact day.
+def _portfolio_with_macro_sql() -> str:
+    from kursbuch.operators.rates import RATE_DAILY_SQL
+
+    return f"""WITH {FACT_CTES_SQL}, rd AS ({RATE_DAILY_SQL})
+SELECT f.portfolio_id, f.dt, f.port_value, f.port_ret, p.rate_area, rd.rate_pct AS policy_rate_pct
+FROM fact f LEFT JOIN portfolios p USING (portfolio_id)
+LEFT JOIN rd ON rd.area = p.rate_area AND rd.dt = f.dt"""
+
+
+PORTFOLIO_WITH_MACRO_SQL = _portfolio_with_macro_sql()

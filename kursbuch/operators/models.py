@@ -238,3 +238,32 @@ def garch_volatility(daily: DataFrame, min_obs: int = 300) -> DataFrame:
     rows = daily.where(F.col("r_port").isNotNull()).select("portfolio_id", "dt", "r_port")
     return rows.groupBy("portfolio_id").applyInPandas(
         lambda pdf: _garch_group(pdf, min_obs), "portfolio_id bigint, dt date, cond_vol double")
+
+
+# Reference SQL (DuckDB) for the seasonal baseline of distinct readings.
+SEASONAL_BASELINE_SQL = """
+WITH r AS (SELECT DISTINCT run_id, ts, value FROM readings),
+s AS (SELECT run_id, min(ts) AS start FROM r GROUP BY 1),
+j AS (SELECT r.run_id, r.ts, r.value, CAST(date_diff('hour', s.start, r.ts) AS BIGINT) AS t, p.*
+      FROM r JOIN s USING (run_id) JOIN run_params p USING (run_id)),
+b AS (SELECT run_id, ts, t, value,
+             trend_slope * t + cycle_amplitude * sin(2 * pi() * t / cycle_period_hours)
+             + hourly_amp * sin(2 * pi() * (t % 24) / 24) + daily_amp * sin(2 * pi() * (t % 168) / 24)
+             + weekly_amp * sin(2 * pi() * (t % 168) / 168) + monthly_amp * sin(2 * pi() * (t % 720) / 720)
+             AS baseline
+      FROM j)
+SELECT run_id, ts, t, value, baseline, value - baseline AS residual FROM b
+"""
+
+# Reference SQL (DuckDB) for the AR(1) recursion over non-null residuals (recursive CTE).
+AR1_FILTER_SQL = f"""
+WITH RECURSIVE base AS ({SEASONAL_BASELINE_SQL}),
+x AS (SELECT b.run_id, b.ts, b.residual, CAST(p.ar_coef AS DOUBLE) AS phi,
+             row_number() OVER (PARTITION BY b.run_id ORDER BY b.ts) AS i
+      FROM base b JOIN run_params p USING (run_id) WHERE b.residual IS NOT NULL),
+rec AS (SELECT run_id, ts, residual, phi, i, 0.0::DOUBLE AS y FROM x WHERE i = 1
+        UNION ALL
+        SELECT x.run_id, x.ts, x.residual, x.phi, x.i, x.phi * rec.y + x.residual
+        FROM rec JOIN x ON x.run_id = rec.run_id AND x.i = rec.i + 1)
+SELECT run_id, ts, residual, y FROM rec
+"""

@@ -168,14 +168,42 @@ SELECT ticker, dt, k.price AS price FROM (
   GROUP BY 1, 2)
 """
 
-# Reference SQL (DuckDB) for daily returns, built on the clean prices.
-DAILY_RETURNS_SQL = f"""
-WITH prices AS ({CLEAN_DAILY_PRICES_SQL}),
+# Reference SQL (DuckDB): clean prices and daily returns as common table expressions.
+PRICE_CTES_SQL = f"""
+prices AS ({CLEAN_DAILY_PRICES_SQL}),
 lagged AS (SELECT dt, ticker, price,
-                  lag(price) OVER (PARTITION BY ticker ORDER BY dt) AS prev FROM prices)
-SELECT dt, ticker, price, price / prev - 1 AS r FROM lagged WHERE prev IS NOT NULL AND prev <> 0
+                  lag(price) OVER (PARTITION BY ticker ORDER BY dt) AS prev FROM prices),
+returns AS (SELECT dt, ticker, price, price / prev - 1 AS r FROM lagged
+            WHERE prev IS NOT NULL AND prev <> 0)
 """
 
+# Reference SQL (DuckDB) for daily returns, built on the clean prices.
+DAILY_RETURNS_SQL = f"WITH {PRICE_CTES_SQL} SELECT dt, ticker, price, r FROM returns"
+
+# Reference SQL (DuckDB) for the ticker universe.
+TICKER_UNIVERSE_SQL = f"WITH {PRICE_CTES_SQL} SELECT DISTINCT ticker FROM prices"
+
+# Reference SQL (DuckDB) for the clean price coverage per ticker.
+PRICE_COVERAGE_SQL = f"""WITH {PRICE_CTES_SQL}
+SELECT ticker, count(*) AS n_days, min(dt) AS first_dt, max(dt) AS last_dt FROM prices GROUP BY 1"""
+
+# Reference SQL (DuckDB) for the drawdown of every ticker's price.
+PRICE_DRAWDOWN_SQL = f"""WITH {PRICE_CTES_SQL},
+peaks AS (SELECT ticker, dt, price,
+                 max(price) OVER (PARTITION BY ticker ORDER BY dt ROWS UNBOUNDED PRECEDING) AS peak
+          FROM prices)
+SELECT ticker, dt, price, peak, price / nullif(peak, 0) - 1 AS drawdown FROM peaks"""
+
+# Reference SQL (DuckDB) for calendar-month returns per ticker.
+MONTHLY_RETURNS_BY_TICKER_SQL = f"""WITH {PRICE_CTES_SQL}
+SELECT ticker, CAST(date_trunc('month', dt) AS DATE) AS m, count(*) AS n_days, product(1 + r) - 1 AS g
+FROM returns GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB) for the return histogram (bins of 0.005).
+RETURN_HISTOGRAM_SQL = f"""WITH {PRICE_CTES_SQL},
+b AS (SELECT ticker, CAST(floor(r / 0.005) AS BIGINT) AS bin FROM returns)
+SELECT ticker, bin, bin * 0.005 AS bin_low, count(*) AS n_days FROM b GROUP BY 1, 2"""
+
 # Reference SQL (DuckDB) for the typed equities table.
 EQUITIES_DAILY_SQL = """
 SELECT dt, ticker,

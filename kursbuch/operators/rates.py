@@ -165,3 +165,32 @@ spans AS (
 SELECT area, CAST(d AS DATE) AS dt, rate_pct
 FROM spans, LATERAL unnest(generate_series(month_start, until, INTERVAL 1 DAY)) t(d)
 """
+
+# Reference SQL (DuckDB) for the wide curve (half-year, 1, 5 and 10 years).
+YIELD_CURVE_WIDE_SQL = f"""WITH staged AS ({STAGE_YIELDS_SQL})
+SELECT curve, obs_month AS month,
+       max(CASE WHEN tenor_years = 0.5 THEN yield_pct END) AS yield_05y_pct,
+       max(CASE WHEN tenor_years = 1 THEN yield_pct END) AS yield_1y_pct,
+       max(CASE WHEN tenor_years = 5 THEN yield_pct END) AS yield_5y_pct,
+       max(CASE WHEN tenor_years = 10 THEN yield_pct END) AS yield_10y_pct
+FROM staged WHERE tenor_years IN (0.5, 1, 5, 10) GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB) for the long curve of the four wide tenors.
+YIELDS_LONG_SQL = f"""WITH staged AS ({STAGE_YIELDS_SQL})
+SELECT curve, obs_month AS month, tenor_years, yield_pct FROM staged WHERE tenor_years IN (0.5, 1, 5, 10)"""
+
+# Reference SQL (DuckDB) for the yearly 10y-1y slope in basis points.
+YIELD_SLOPE_SQL = f"""WITH staged AS ({STAGE_YIELDS_SQL})
+SELECT curve, CAST(year(obs_month) AS INTEGER) AS year,
+       (avg(CASE WHEN tenor_years = 10 THEN yield_pct END) - avg(CASE WHEN tenor_years = 1 THEN yield_pct END))
+         * 100 AS slope_bp
+FROM staged WHERE tenor_years IN (10, 1) GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB) for the rate in force at each month end.
+LATEST_RATE_SQL = f"""WITH rd AS ({RATE_DAILY_SQL})
+SELECT area, CAST(date_trunc('month', dt) AS DATE) AS m, arg_max(rate_pct, dt) AS rate_pct FROM rd GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB) for the month-over-month rate change.
+RATE_CHANGE_MOM_SQL = f"""WITH lr AS ({LATEST_RATE_SQL})
+SELECT a.area, a.m, a.rate_pct, a.rate_pct - b.rate_pct AS change_pp
+FROM lr a LEFT JOIN lr b ON b.area = a.area AND b.m = CAST(a.m - INTERVAL 1 MONTH AS DATE)"""

@@ -185,3 +185,60 @@ LEFT JOIN turn t USING (portfolio_id)
 
 # Reference SQL (DuckDB) for the ten headline figures of every portfolio.
 PORTFOLIO_SUMMARY_SQL = _portfolio_summary_sql()
+
+
+def _ticker_risk_summary_sql(alpha: float = 0.95) -> str:
+    from kursbuch.functions.stats import normal_quantile_value
+    from kursbuch.operators.prices import PRICE_CTES_SQL
+
+    z = normal_quantile_value(alpha)
+    return f"""WITH {PRICE_CTES_SQL},
+dd AS (SELECT ticker, min(price / nullif(peak, 0) - 1) AS max_drawdown FROM (
+         SELECT ticker, price, max(price) OVER (PARTITION BY ticker ORDER BY dt ROWS UNBOUNDED PRECEDING) AS peak
+         FROM prices) GROUP BY 1),
+per AS (SELECT ticker, count(*) AS n, avg(r) AS mean_r, stddev_samp(r) AS sd_r,
+               quantile_cont(-r, {alpha}) AS var_hist FROM returns GROUP BY 1),
+es AS (SELECT r.ticker, avg(-r.r) AS es_hist FROM returns r JOIN per p USING (ticker)
+       WHERE -r.r >= p.var_hist GROUP BY 1)
+SELECT p.ticker, p.n, 252 * p.mean_r AS ann_mu, sqrt(252) * p.sd_r AS ann_vol,
+       CASE WHEN sqrt(252) * p.sd_r > 0 THEN (252 * p.mean_r - 0.02) / (sqrt(252) * p.sd_r) END AS sharpe,
+       d.max_drawdown, {z!r} * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist
+FROM per p LEFT JOIN dd d USING (ticker) LEFT JOIN es e USING (ticker)"""
+
+
+# Reference SQL (DuckDB) for the full-history risk profile of every ticker.
+TICKER_RISK_SUMMARY_SQL = _ticker_risk_summary_sql()
+
+
+def _normal_quantile_sql(p: str) -> str:
+    """The inverse normal approximation as a DuckDB expression of ``p``."""
+    from kursbuch.functions.stats import ACKLAM_A, ACKLAM_B, ACKLAM_C, ACKLAM_D, ACKLAM_P_LOW
+
+    def horner(coefs, x):
+        acc = repr(coefs[0])
+        for c in coefs[1:]:
+            acc = f"({acc}) * {x} + {c!r}"
+        return acc
+
+    tail_lo = f"({horner(ACKLAM_C, 'ql')}) / (({horner(ACKLAM_D, 'ql')}) * ql + 1)"
+    tail_hi = f"-({horner(ACKLAM_C, 'qh')}) / (({horner(ACKLAM_D, 'qh')}) * qh + 1)"
+    mid = f"({horner(ACKLAM_A, 'rr')}) * qm / (({horner(ACKLAM_B, 'rr')}) * rr + 1)"
+    return (f"CASE WHEN {p} < {ACKLAM_P_LOW} THEN {tail_lo} WHEN {p} > 1 - {ACKLAM_P_LOW} THEN {tail_hi} "
+            f"ELSE {mid} END")
+
+
+def _var_confidence_grid_sql() -> str:
+    from kursbuch.operators.backtest import BACKTEST_CTES_SQL
+
+    return f"""WITH {BACKTEST_CTES_SQL},
+lv AS (SELECT level_id, CAST(alpha AS DOUBLE) AS alpha, sqrt(-2 * ln(alpha)) AS ql,
+              sqrt(-2 * ln(1 - alpha)) AS qh, alpha - 0.5 AS qm, (alpha - 0.5) * (alpha - 0.5) AS rr
+       FROM alpha_levels),
+z AS (SELECT level_id, alpha, {_normal_quantile_sql('alpha')} AS z FROM lv),
+mom AS (SELECT portfolio_id, avg(r_port) AS mean_r, stddev_samp(r_port) AS sd_r FROM daily
+        GROUP BY 1 HAVING count(*) >= 2)
+SELECT m.portfolio_id, z.level_id, z.alpha, z.z * m.sd_r - m.mean_r AS var_norm FROM mom m, z"""
+
+
+# Reference SQL (DuckDB) for parametric VaR at every confidence level.
+VAR_CONFIDENCE_GRID_SQL = _var_confidence_grid_sql()

@@ -134,3 +134,83 @@ def rolling_sharpe(daily: DataFrame, rate_days: DataFrame, portfolios: DataFrame
     raw = F.when((F.col("vol_60d") > 0) & F.col("rf_d").isNotNull(),
                  (F.col("mean_60d") - F.col("rf_d")) / F.col("vol_60d"))
     return out.withColumn("sharpe_raw", raw).withColumn("sharpe_ann", F.col("sharpe_raw") * TRADING_DAYS)
+
+
+def _ticker_window_sql(select: str, window: str) -> str:
+    from kursbuch.operators.prices import PRICE_CTES_SQL
+
+    return f"WITH {PRICE_CTES_SQL} SELECT {select} FROM returns WINDOW w AS ({window})"
+
+
+_DAYS_60 = "PARTITION BY ticker ORDER BY dt RANGE BETWEEN INTERVAL 59 DAYS PRECEDING AND CURRENT ROW"
+_DAYS_252 = "PARTITION BY ticker ORDER BY dt RANGE BETWEEN INTERVAL 251 DAYS PRECEDING AND CURRENT ROW"
+
+# Reference SQL (DuckDB) for the 60-calendar-day annualized volatility per ticker.
+ROLLING_VOLATILITY_SQL = _ticker_window_sql("ticker, dt, stddev_pop(r) OVER w * sqrt(252) AS vol_60d", _DAYS_60)
+
+# Reference SQL (DuckDB) for the 60-calendar-day mean return per ticker.
+ROLLING_MEAN_SQL = _ticker_window_sql("ticker, dt, avg(r) OVER w AS mean_60d", _DAYS_60)
+
+# Reference SQL (DuckDB) for the 252-calendar-day historical VaR per ticker.
+ROLLING_VAR_SQL = _ticker_window_sql(
+    "ticker, dt, count(*) OVER w AS k, quantile_cont(r, 0.05) OVER w AS var_252d", _DAYS_252)
+
+# Reference SQL (DuckDB) for the 252-calendar-day expected shortfall per ticker.
+ROLLING_ES_SQL = f"""SELECT ticker, dt, var_252d, list_avg(list_filter(frame, lambda x: x <= var_252d)) AS es_252d
+FROM ({_ticker_window_sql("ticker, dt, quantile_cont(r, 0.05) OVER w AS var_252d, list(r) OVER w AS frame",
+                          _DAYS_252)})"""
+
+# Reference SQL (DuckDB) for the compounded log return per ticker.
+CUMULATIVE_LOG_RETURN_SQL = _ticker_window_sql(
+    "ticker, dt, exp(coalesce(sum(CASE WHEN r > -1 THEN ln(1 + r) END) OVER w, 0)) - 1 AS cum_return",
+    "PARTITION BY ticker ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+
+
+def _trading_day_risk_sql(key: str, r: str, rf: str, source: str, extra: str = "") -> str:
+    """Trading-day vol, Sharpe, VaR and ES over ``source`` (used by the reference SQL only)."""
+    return f"""
+SELECT *, CASE WHEN vol_60d > 0 THEN (252 * mean_60 - {rf}) / vol_60d END AS sharpe_60d,
+       list_avg(list_filter(tail, lambda x: x <= var95_252)) AS es95_252
+FROM (
+  SELECT {key}, dt, {extra}
+         CASE WHEN count({r}) OVER w60 = 60 THEN stddev_samp({r}) OVER w60 * sqrt(252) END AS vol_60d,
+         avg({r}) OVER w60 AS mean_60,
+         CASE WHEN count({r}) OVER w252 = 252 THEN quantile_cont({r}, 0.05) OVER w252 END AS var95_252,
+         CASE WHEN count({r}) OVER w252 = 252 THEN list({r}) OVER w252 END AS tail
+  FROM {source}
+  WINDOW w60 AS (PARTITION BY {key} ORDER BY dt ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+         w252 AS (PARTITION BY {key} ORDER BY dt ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
+"""
+
+
+def _trading_day_risk_by_ticker_sql() -> str:
+    from kursbuch.operators.prices import PRICE_CTES_SQL
+
+    inner = _trading_day_risk_sql("ticker", "r", "0.02", "returns")
+    return (f"WITH {PRICE_CTES_SQL} SELECT ticker, dt, vol_60d, sharpe_60d, var95_252, es95_252 "
+            f"FROM ({inner})")
+
+
+# Reference SQL (DuckDB) for trailing trading-day risk per ticker.
+TRADING_DAY_RISK_BY_TICKER_SQL = _trading_day_risk_by_ticker_sql()
+
+
+def _rolling_sharpe_sql() -> str:
+    from kursbuch.operators.backtest import BACKTEST_CTES_SQL
+    from kursbuch.operators.rates import RATE_DAILY_SQL
+
+    return f"""WITH {BACKTEST_CTES_SQL}, rd AS ({RATE_DAILY_SQL}),
+st AS (SELECT portfolio_id, dt, avg(r_port) OVER w AS mean_60d, stddev_pop(r_port) OVER w * sqrt(252) AS vol_60d
+       FROM daily WINDOW w AS (PARTITION BY portfolio_id ORDER BY dt
+                              RANGE BETWEEN INTERVAL 59 DAYS PRECEDING AND CURRENT ROW)),
+rf AS (SELECT s.portfolio_id, s.dt, avg(rd.rate_pct) / 100 / 252 AS rf_d
+       FROM st s JOIN portfolios p USING (portfolio_id)
+       JOIN rd ON rd.area = p.rate_area AND rd.dt BETWEEN s.dt - 59 AND s.dt GROUP BY 1, 2),
+o AS (SELECT s.*, rf.rf_d, CASE WHEN s.vol_60d > 0 AND rf.rf_d IS NOT NULL
+                                 THEN (s.mean_60d - rf.rf_d) / s.vol_60d END AS sharpe_raw
+      FROM st s LEFT JOIN rf USING (portfolio_id, dt))
+SELECT portfolio_id, dt, mean_60d, vol_60d, rf_d, sharpe_raw, 252 * sharpe_raw AS sharpe_ann FROM o"""
+
+
+# Reference SQL (DuckDB) for the calendar-window Sharpe against the policy rate.
+ROLLING_SHARPE_SQL = _rolling_sharpe_sql()

@@ -46,6 +46,18 @@ def run_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return run_coverage(read_table(spark, root, "readings"), read_table(spark, root, "run_params"))
 
 
+# Reference SQL (DuckDB) for the coverage of every run.
+RUN_COVERAGE_SQL = """
+WITH h AS (SELECT run_id, ts, count(*) AS copies, max(CAST(value IS NULL AS INTEGER)) AS is_null
+           FROM readings GROUP BY 1, 2),
+r AS (SELECT run_id, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_hours,
+             CAST(sum(is_null) AS BIGINT) AS n_null, min(ts) AS first_ts, max(ts) AS last_ts FROM h GROUP BY 1)
+SELECT r.run_id, n_rows, n_hours, n_rows - n_hours AS n_repeats, n_null, first_ts, last_ts,
+       CAST(date_diff('hour', first_ts, last_ts) + 1 - n_hours AS BIGINT) AS n_missing_hours,
+       p.run_id IS NOT NULL AS has_params
+FROM r LEFT JOIN run_params p USING (run_id)
+"""
+
 SERIES_EXPORT_SCHEMA = "timestamp timestamp_ntz, value double, run_id string"
 
 
