@@ -118,14 +118,22 @@ def month_turnover(kept: DataFrame) -> DataFrame:
     )
 
 
+DAILY_COLUMNS = ("portfolio_id", "dt", "r_port", "equity", "m", "cost_applied")
+
+
 def backtest_from_kept(kept: DataFrame, turnover: DataFrame) -> DataFrame:
-    """Daily net return and equity from the kept member rows and month turnover."""
+    """Daily net return and equity from the kept member rows and month turnover.
+
+    Besides DAILY_COLUMNS the result carries the month's ``month_index`` and
+    ``turnover``, so a stored copy also yields the turnover table
+    (``turnover_from_daily``) without recomputing the member rows.
+    """
     gross = kept.groupBy("portfolio_id", "dt", "m", "start_cash", "tc_bps").agg(
         F.avg("r").alias("r_gross")
     )
     first_day = F.min("dt").over(Window.partitionBy("portfolio_id", "m"))
     gross = gross.withColumn("first_dt", first_day)
-    daily = gross.join(turnover.select("portfolio_id", "m", "turnover"), ["portfolio_id", "m"])
+    daily = gross.join(turnover.select("portfolio_id", "m", "month_index", "turnover"), ["portfolio_id", "m"])
     cost = F.when(F.col("dt") == F.col("first_dt"), F.col("tc_bps") / 10000.0 * F.col("turnover")).otherwise(0.0)
     daily = daily.withColumn("cost_applied", cost).withColumn(
         "r_port", F.col("r_gross") - F.col("cost_applied")
@@ -138,13 +146,26 @@ def backtest_from_kept(kept: DataFrame, turnover: DataFrame) -> DataFrame:
         (F.col("start_cash") * F.product(1 + F.col("r_port")).over(cum)).alias("equity"),
         "m",
         "cost_applied",
+        "month_index",
+        "turnover",
     )
 
 
+def turnover_from_daily(daily_with_months: DataFrame) -> DataFrame:
+    """The monthly turnover table from a daily backtest that carries month_index and turnover.
+
+    Every month with kept days has daily rows, so this gives the same rows as
+    ``month_turnover``; it aggregates the (N times smaller) daily table.
+    """
+    return daily_with_months.groupBy("portfolio_id", "m").agg(
+        F.max("month_index").alias("month_index"), F.max("turnover").alias("turnover"))
+
+
 class Backtest:
     """All pieces of one backtest run, sharing one plan.
 
     ``daily``     (portfolio_id, dt, r_port, equity, m, cost_applied)
+    ``daily_with_months``  ``daily`` plus the month's month_index and turnover
     ``turnover``  (portfolio_id, m, month_index, turnover)
     ``kept``      the complete-day member rows (portfolio_id, ticker, dt, m, r, n_members)
     ``members``   requested members in canonical form
@@ -156,7 +177,8 @@ class Backtest:
         self.params = portfolio_parameters(portfolios)
         self.kept = complete_day_rows(member_returns(returns, self.members, self.params))
         self.turnover = month_turnover(self.kept)
-        self.daily = backtest_from_kept(self.kept, self.turnover)
+        self.daily_with_months = backtest_from_kept(self.kept, self.turnover)
+        self.daily = self.daily_with_months.select(*DAILY_COLUMNS)
 
 
 def backtest_daily(returns: DataFrame, holdings: DataFrame, portfolios: DataFrame) -> DataFrame:

@@ -37,14 +37,16 @@ def summary_of(i: Inputs) -> DataFrame:
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard job: publish daily backtest, monthly turnover and the summary.
 
-    The daily backtest is written first and the turnover and summary are
-    computed from the written table, so the backtest runs once.
+    The daily backtest is written first, with each month's turnover on its
+    rows; the turnover table and the summary are computed from the written
+    table, so the wide member-day rows are built once.
     """
     wh = warehouse_dir(spark, root)
     i = Inputs(spark, root)
-    write_step(i.backtest.daily, f"{wh}/backtest_daily")
-    write_step(i.backtest.turnover, f"{wh}/monthly_turnover")
-    daily = read_replaced(spark, f"{wh}/backtest_daily")
+    write_step(i.backtest.daily_with_months, f"{wh}/backtest_daily")
+    stored = read_replaced(spark, f"{wh}/backtest_daily")
+    write_step(bt.turnover_from_daily(stored), f"{wh}/monthly_turnover")
+    daily = stored.select(*bt.DAILY_COLUMNS)
     turnover = read_replaced(spark, f"{wh}/monthly_turnover")
     write_step(risk.portfolio_summary(daily, turnover, i.portfolios), f"{wh}/portfolio_summary")
     return read_replaced(spark, f"{wh}/portfolio_summary")
