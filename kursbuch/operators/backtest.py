@@ -88,7 +88,11 @@ def complete_day_rows(member_rows: DataFrame) -> DataFrame:
     once; all later steps of the backtest are clustered by portfolio.
     """
     rows = member_rows.repartition("portfolio_id")
-    n_day = F.count("*").over(Window.partitionBy("portfolio_id", "dt"))
+    # Both counts are windows partitioned by portfolio alone: the per-day count
+    # is a range frame of the current date.  The ordered window sorts the rows
+    # by (portfolio_id, dt), which also serves the unordered one, so the wide
+    # rows are sorted once.
+    n_day = F.count("*").over(Window.partitionBy("portfolio_id").orderBy("dt").rangeBetween(0, 0))
     n_members = F.size(F.collect_set("ticker").over(Window.partitionBy("portfolio_id")))
     rows = rows.withColumn("n_day", n_day).withColumn("n_members", n_members)
     return rows.where(F.col("n_day") == F.col("n_members")).drop("n_day")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kursbuch.functions.parsing import month_key
 from kursbuch.functions.stats import TRADING_DAYS, sorted_quantile
 from kursbuch.operators.risk import with_drawdown
-from kursbuch.operators.rolling import calendar_frame, trading_day_risk
+from kursbuch.operators.rolling import calendar_frame, latest_trading_day_risk, trading_day_risk
 
 DRAWDOWN_LIMIT = -0.15
 VAR_LIMIT = -0.02
@@ -64,17 +64,24 @@ def trading_day_cagr(daily: DataFrame) -> DataFrame:
     )
 
 
-def kpi_strip(fact: DataFrame, daily: DataFrame) -> DataFrame:
-    """One dashboard row per portfolio: YTD, CAGR, max drawdown and the latest trailing risk."""
-    ytd = ytd_return(fact)
-    latest = fact.join(ytd, ["portfolio_id", "dt"]).groupBy("portfolio_id").agg(
-        F.max("dt").alias("as_of"),
-        F.max_by(F.struct("ytd", "vol_60d", "sharpe_60d", "var95_252", "es95_252"), "dt").alias("k"),
-    )
-    return latest.join(trading_day_cagr(daily), "portfolio_id", "left").select(
-        "portfolio_id", "as_of", F.col("k.ytd").alias("ytd"), "cagr", "max_drawdown",
-        F.col("k.vol_60d").alias("vol_60d"), F.col("k.sharpe_60d").alias("sharpe_60d"),
-        F.col("k.var95_252").alias("var95_252"), F.col("k.es95_252").alias("es95_252"),
+def kpi_strip(daily: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """One dashboard row per portfolio: YTD, CAGR, max drawdown and the latest trailing risk.
+
+    Equal to reading the reporting fact on each portfolio's last day, but the
+    trailing figures are computed for that day only (see
+    ``latest_trading_day_risk``) and the YTD return from one aggregate per
+    portfolio and year, so no per-row window arrays are built.
+    """
+    rf = portfolios.select("portfolio_id", F.col("rf_annual").cast("double").alias("rf_annual"))
+    risk = latest_trading_day_risk(
+        daily.join(rf, "portfolio_id", "left").select("portfolio_id", "dt", "r_port", "rf_annual"),
+        ["portfolio_id"], r="r_port", rf_annual=F.col("rf_annual"))
+    by_year = daily.groupBy("portfolio_id", F.year("dt").alias("y")).agg(
+        (F.try_divide(F.max_by("equity", "dt"), F.min_by("equity", "dt")) - 1).alias("ytd"))
+    ytd = by_year.groupBy("portfolio_id").agg(F.max_by("ytd", "y").alias("ytd"))
+    return risk.join(ytd, "portfolio_id", "left").join(trading_day_cagr(daily), "portfolio_id", "left").select(
+        "portfolio_id", F.col("dt").alias("as_of"), "ytd", "cagr", "max_drawdown",
+        "vol_60d", "sharpe_60d", "var95_252", "es95_252",
     )
 
 

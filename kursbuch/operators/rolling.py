@@ -99,6 +99,41 @@ def trading_day_risk(returns: DataFrame, by: Sequence[str], r: str = "r",
         .drop("_vol", "_mean", "_tail", "_q")
 
 
+def latest_trading_day_risk(returns: DataFrame, by: Sequence[str], r: str = "r",
+                            rf_annual: Column | float = 0.02, vol_n: int = 60, tail_n: int = 252,
+                            p: float = 0.05, order: str = "dt") -> DataFrame:
+    """``trading_day_risk``'s four figures on each series' last row only.
+
+    Returns (*by, order, vol_60d, sharpe_60d, var95_252, es95_252) with the
+    same values as ``trading_day_risk`` on the last row.  Rows are numbered
+    from the end of each series and only the last ``max(vol_n, tail_n)`` enter
+    one aggregation per series, so one frame is sorted per series instead of
+    one per row.
+    """
+    rf = rf_annual if isinstance(rf_annual, Column) else F.lit(float(rf_annual))
+    k = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(order)))
+    tail = returns.withColumn("_k", k).where(F.col("_k") <= max(vol_n, tail_n))
+    in_vol = F.when(F.col("_k") <= vol_n, F.col(r))
+    agg = tail.groupBy(*by).agg(
+        F.max(order).alias(order),
+        F.count(in_vol).alias("_n"),
+        F.stddev_samp(in_vol).alias("_sd"),
+        F.avg(in_vol).alias("_mean"),
+        F.max(rf).alias("_rf"),
+        F.sort_array(F.collect_list(F.when(F.col("_k") <= tail_n, F.col(r)))).alias("_all"),
+    )
+    out = agg.withColumn("_vol", F.when(F.col("_n") == vol_n, F.col("_sd") * SQRT_DAYS)) \
+        .withColumn("_tail", F.when(F.size("_all") == tail_n, F.col("_all")))
+    out = out.withColumn("_q", sorted_quantile(F.col("_tail"), p))
+    return out.select(
+        *by, order,
+        F.col("_vol").alias("vol_60d"),
+        F.when(F.col("_vol") > 0, (F.col("_mean") * TRADING_DAYS - F.col("_rf")) / F.col("_vol")).alias("sharpe_60d"),
+        F.col("_q").alias("var95_252"),
+        mean_at_or_below(F.col("_tail"), F.col("_q")).alias("es95_252"),
+    )
+
+
 def cumulative_log_return(returns: DataFrame, by: Sequence[str] = ("ticker",), r: str = "r") -> DataFrame:
     """exp(sum of ln(1 + r)) - 1 from the series start, skipping r <= -1."""
     w = Window.partitionBy(*by).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)

@@ -4,6 +4,12 @@
 backtest, the reporting fact, daily rates, ...).  Nothing is computed until
 a job asks for a result; a job that needs several outputs of the same
 backtest builds them from the same plan objects.
+
+The daily returns are materialized (written once as Parquet below the
+shared checkpoint folder and read back) when a job first asks for them:
+most jobs read them from several branches, and this way the landed feed is
+scanned and de-duplicated once per job.  The written rows also survive the
+loss of the executors that computed them.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kursbuch.operators import backtest as bt
 from kursbuch.operators import measures, prices, rates
 from kursbuch.sources.tables import read_table
+from kursbuch.storage import materialize
 
 
 class Inputs:
@@ -35,7 +42,7 @@ class Inputs:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return prices.daily_returns(self.prices)
+        return materialize(prices.daily_returns(self.prices), "returns")
 
     @cached_property
     def holdings(self) -> DataFrame:

@@ -67,7 +67,7 @@ def portfolio_daily_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_strip(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return measures.kpi_strip(i.fact, i.backtest.daily)
+    return measures.kpi_strip(i.backtest.daily, i.portfolios)
 
 
 def portfolio_with_macro(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +149,7 @@ def format_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Report-card strings from the summary and the KPI strip."""
     i = Inputs(spark, root)
     s = summary_of(i)
-    k = measures.kpi_strip(i.fact, i.backtest.daily).select("portfolio_id", "as_of")
+    k = i.backtest.daily.groupBy("portfolio_id").agg(F.max("dt").alias("as_of"))
     j = s.join(k, "portfolio_id", "left")
     return j.select(
         "portfolio_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,3 +50,17 @@ def warehouse_dir(spark: SparkSession, source_root: str) -> str:
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", clean.rsplit("/", 1)[-1]) or "root"
     digest = hashlib.sha1(clean.encode()).hexdigest()[:10]
     return f"{shared_root(spark)}/kursbuch/warehouse/{tag}-{digest}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh shared folder and read it back.
+
+    Cuts the lineage of a frame that a job reads from several branches: the
+    plan above it runs once, and later reads prune columns from the files.
+    Unlike ``DataFrame.checkpoint`` on an uncached frame, the plan is not run
+    a second time to write it.  The folder is on the shared root, so the rows
+    survive the loss of the executors that computed them.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

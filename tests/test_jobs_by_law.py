@@ -12,6 +12,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kursbuch.operators import backtest as bt
@@ -209,3 +210,22 @@ def test_melt_prices_drops_empty_cells_and_keeps_dotted_names(spark):
     got = sorted(tuple(r) for r in bt.melt_prices(wide, ["portfolio_id"], "Date").collect())
     assert got == [(1, "2024-01-02", "A.XE", 10.0), (2, "2024-01-02", "A.XE", 5.5),
                    (2, "2024-01-02", "ZXBX.IX", 7.25)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_trading_day_risk_equals_the_rolling_figures_on_the_last_day(spark, data_dir, folder):
+    from kursbuch.operators import rolling
+
+    r = Inputs(spark, f"{data_dir}/{folder}").returns
+    cols = ["ticker", "dt", "vol_60d", "sharpe_60d", "var95_252", "es95_252"]
+    last = F.max("dt").over(Window.partitionBy("ticker"))
+    every_row = rolling.trading_day_risk(r, ["ticker"]).withColumn("_last", last) \
+        .where(F.col("dt") == F.col("_last")).select(*cols).toPandas()
+    got = rolling.latest_trading_day_risk(r, ["ticker"]).select(*cols).toPandas()
+    key = ["ticker"]
+    got = got.sort_values(key).reset_index(drop=True)
+    every_row = every_row.sort_values(key).reset_index(drop=True)
+    assert list(got["ticker"]) == list(every_row["ticker"])
+    assert [str(d) for d in got["dt"]] == [str(d) for d in every_row["dt"]]
+    for c in cols[2:]:
+        np.testing.assert_allclose(got[c].astype(float), every_row[c].astype(float), rtol=1e-9, atol=1e-15)
