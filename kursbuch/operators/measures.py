@@ -87,7 +87,11 @@ def kpi_strip(daily: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 def period_measures(fact: DataFrame) -> DataFrame:
     """Monthly roll-up: peak value and mean return, drawdown and trailing risk."""
-    return fact.groupBy("portfolio_id", month_key("dt").alias("m")).agg(
+    return fact.groupBy("portfolio_id", month_key("dt").alias("m")).agg(*_period_aggregates())
+
+
+def _period_aggregates() -> list:
+    return [
         F.count("*").alias("n_days"),
         F.max("port_value").alias("port_value"),
         F.avg("port_ret").alias("avg_ret"),
@@ -96,6 +100,28 @@ def period_measures(fact: DataFrame) -> DataFrame:
         F.avg("sharpe_60d").alias("avg_sharpe_60d"),
         F.avg("var95_252").alias("avg_var95_252"),
         F.avg("es95_252").alias("avg_es95_252"),
+    ]
+
+
+def period_measures_by_grain(fact: DataFrame) -> DataFrame:
+    """The monthly roll-up's measures at month, year and whole-history grain in one pass.
+
+    One row per (portfolio_id, grain, period_start): grain ``month`` and
+    ``year`` cells start on the first day of the month or year, the ``all``
+    cell (the portfolio's whole history) has a NULL period_start.  A
+    ``rollup`` expands each fact row into its three cells and aggregates
+    them map-side before one shuffle; the cross-portfolio total is dropped.
+    """
+    cells = fact.select(
+        "portfolio_id", F.trunc("dt", "year").alias("y"), month_key("dt").alias("m"),
+        "port_value", "port_ret", "drawdown", "vol_60d", "sharpe_60d", "var95_252", "es95_252",
+    )
+    rolled = cells.rollup("portfolio_id", "y", "m").agg(F.grouping_id().alias("_level"), *_period_aggregates())
+    grain = F.when(F.col("_level") == 0, "month").when(F.col("_level") == 1, "year").otherwise("all")
+    return rolled.where(F.col("_level") < 7).select(
+        "portfolio_id", grain.alias("grain"), F.coalesce("m", "y").alias("period_start"),
+        "n_days", "port_value", "avg_ret", "avg_drawdown", "avg_vol_60d", "avg_sharpe_60d",
+        "avg_var95_252", "avg_es95_252",
     )
 
 
@@ -251,6 +277,21 @@ SELECT portfolio_id, CAST(date_trunc('month', dt) AS DATE) AS m, count(*) AS n_d
        avg(var95_252) AS avg_var95_252, avg(es95_252) AS avg_es95_252
 FROM fact GROUP BY 1, 2"""
 
+_PERIOD_COLUMNS_SQL = """count(*) AS n_days, max(port_value) AS port_value, avg(port_ret) AS avg_ret,
+       avg(drawdown) AS avg_drawdown, avg(vol_60d) AS avg_vol_60d, avg(sharpe_60d) AS avg_sharpe_60d,
+       avg(var95_252) AS avg_var95_252, avg(es95_252) AS avg_es95_252"""
+
+# Reference SQL (DuckDB) for the period measures at month, year and whole-history grain.
+PERIOD_MEASURES_BY_GRAIN_SQL = f"""WITH {FACT_CTES_SQL}
+SELECT portfolio_id, 'month' AS grain, CAST(date_trunc('month', dt) AS DATE) AS period_start, {_PERIOD_COLUMNS_SQL}
+FROM fact GROUP BY 1, 2, 3
+UNION ALL
+SELECT portfolio_id, 'year', CAST(date_trunc('year', dt) AS DATE), {_PERIOD_COLUMNS_SQL}
+FROM fact GROUP BY 1, 2, 3
+UNION ALL
+SELECT portfolio_id, 'all', CAST(NULL AS DATE), {_PERIOD_COLUMNS_SQL}
+FROM fact GROUP BY 1, 2, 3"""
+
 _CELLS_SQL = """cells AS (
   SELECT portfolio_id, CAST(date_trunc('month', dt) AS DATE) AS m, max(dt) AS as_of,
          arg_max(port_value, dt) AS last_value, max(port_value) AS peak_value FROM fact GROUP BY 1, 2),

@@ -95,6 +95,11 @@ def period_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.period_measures(Inputs(spark, root).fact)
 
 
+def period_measures_by_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The period measures per month, per year and over each portfolio's whole history."""
+    return measures.period_measures_by_grain(Inputs(spark, root).fact)
+
+
 def selection_anchors(spark: SparkSession, root: str) -> DataFrame:
     return measures.selection_anchors(Inputs(spark, root).fact)
 
