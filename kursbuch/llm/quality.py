@@ -211,15 +211,16 @@ def fit_quality_model(counts: DataFrame, labels: DataFrame, *, sample_rows: int
                       tree_rows: int = 64, max_good_rejected: float = 0.0005, steps: int = 2000) -> QualityModel:
     """Grow the forests on labelled rows and set their thresholds from all labelled rows.
 
-    The forests see at most ``sample_rows`` rows that pass the base rules, taken
-    by hash order. Each statistic's threshold is the lowest score that rejects
+    The forests see about ``sample_rows`` rows, chosen by the hash of their id. Each statistic's threshold is the lowest score that rejects
     at most ``max_good_rejected`` of all good rows; a statistic that rejects no
     more bad rows than good ones is left out.
     """
     quality = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
     known = counts.join(quality, "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(*COUNTS).toPandas()
+    parts = 1_000_000
+    share = min(parts, parts * sample_rows // max(known.count(), 1))
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share).select(*COUNTS).toPandas()
     own = {c: sample[c].to_numpy(np.int64) for c in COUNTS}
     points = features(own)[~base_failed(own)]
     if not len(points):
