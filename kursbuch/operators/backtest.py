@@ -103,7 +103,8 @@ def month_turnover(kept: DataFrame) -> DataFrame:
 
     Columns: portfolio_id, m, month_index, turnover, first_dt (the month's
     first kept day).  The first month has turnover 0; later months take the
-    drift of the previous month that has kept days.
+    drift of the previous month that has kept days.  A basket that has lost
+    everything has no weights left to drift: its turnover is 0.
     """
     member_month = kept.groupBy("portfolio_id", "m", "ticker", "n_members").agg(
         F.product(1 + F.col("r")).alias("growth")
@@ -111,7 +112,7 @@ def month_turnover(kept: DataFrame) -> DataFrame:
     share = F.try_divide(F.col("growth"), F.sum("growth").over(Window.partitionBy("portfolio_id", "m")))
     member_month = member_month.withColumn("w", share)
     drift = member_month.groupBy("portfolio_id", "m").agg(
-        F.sum(F.abs(F.col("w") - 1.0 / F.col("n_members"))).alias("drift")
+        F.coalesce(F.sum(F.abs(F.col("w") - 1.0 / F.col("n_members"))), F.lit(0.0)).alias("drift")
     )
     by_month = Window.partitionBy("portfolio_id").orderBy("m")
     return drift.select(
@@ -294,7 +295,7 @@ nd AS (SELECT portfolio_id, dt, count(*) AS c FROM mr GROUP BY 1, 2),
 kept AS (SELECT mr.*, nm.n FROM mr JOIN nm USING (portfolio_id) JOIN nd USING (portfolio_id, dt) WHERE nd.c = nm.n),
 gm AS (SELECT portfolio_id, m, ticker, n, product(1 + r) AS growth FROM kept GROUP BY ALL),
 gw AS (SELECT *, growth / nullif(sum(growth) OVER (PARTITION BY portfolio_id, m), 0) AS w FROM gm),
-drift AS (SELECT portfolio_id, m, sum(abs(w - 1.0 / n)) AS drift FROM gw GROUP BY 1, 2),
+drift AS (SELECT portfolio_id, m, coalesce(sum(abs(w - 1.0 / n)), 0.0) AS drift FROM gw GROUP BY 1, 2),
 turnover AS (
   SELECT portfolio_id, m,
          CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY m) AS INTEGER) AS month_index,

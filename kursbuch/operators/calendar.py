@@ -11,9 +11,6 @@ from kursbuch.functions.calendar import calendar_columns
 
 CALENDAR_START = "1970-01-01"
 CALENDAR_END = "2049-12-31"
-# A calendar holds one row per day; anything beyond this many rows (about
-# 2,700 years) is a wrong bound, not a calendar.
-MAX_CALENDAR_DAYS = 1_000_000
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END,
@@ -21,41 +18,27 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     """The 39-column calendar from ``start`` through ``end`` (both inclusive)."""
     d0 = _dt.date.fromisoformat(start)
     n = (_dt.date.fromisoformat(end) - d0).days + 1
-    if not 0 < n <= MAX_CALENDAR_DAYS:
+    if n <= 0:
         raise ValueError(f"calendar from {start} to {end} has {n} days")
     days = spark.range(0, n, numPartitions=partitions or spark.sparkContext.defaultParallelism)
     d = F.date_add(F.lit(d0), F.col("id").cast("int"))
     return days.select(*calendar_columns(d))
 
 
-def calendar_span(dates: DataFrame, column: str = "dt", start: str = CALENDAR_START,
-                  end: str = CALENDAR_END) -> tuple[str, str]:
-    """The standard calendar span, widened to cover every date in ``dates``."""
-    row = dates.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo = min(_dt.date.fromisoformat(start), row.lo) if row.lo else _dt.date.fromisoformat(start)
-    hi = max(_dt.date.fromisoformat(end), row.hi) if row.hi else _dt.date.fromisoformat(end)
-    return lo.isoformat(), hi.isoformat()
-
-
-def holiday_calendar(calendar: DataFrame) -> DataFrame:
-    """The calendar's day flags only: date_actual, weekend_indr, is_holiday, is_workday."""
-    return calendar.select("date_actual", "weekend_indr", "is_holiday", "is_workday")
-
-
 def facts_by_calendar(fact: DataFrame, calendar: DataFrame, date_col: str = "dt") -> DataFrame:
-    """Many-to-one join of daily facts to calendar attributes.
+    """Many-to-one join of daily facts to the attributes of a calendar table."""
+    return fact.join(calendar, fact[date_col] == calendar["date_actual"], "left")
+
 
-    The calendar has one row per day of a checked span (``dim_date`` refuses
-    more than ``MAX_CALENDAR_DAYS``), so it is broadcast and the facts keep
-    their partitioning.
-    """
-    return fact.join(F.broadcast(calendar), fact[date_col] == calendar["date_actual"], "left")
+def calendar_of(dates: DataFrame, column: str = "dt") -> DataFrame:
+    """The calendar's columns for every distinct date of a table, however far apart they are."""
+    return dates.select(F.col(column)).where(F.col(column).isNotNull()).distinct().select(*calendar_columns(F.col(column)))
 
 
-def workday_return_profile(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+def workday_return_profile(daily: DataFrame) -> DataFrame:
     """Returns on working days against holidays and weekends, per portfolio."""
-    joined = facts_by_calendar(daily, holiday_calendar(calendar))
-    return joined.groupBy("portfolio_id", "is_workday").agg(
+    is_workday = calendar_columns(F.col("dt"))[-1]
+    return daily.select("portfolio_id", "r_port", "cost_applied", is_workday).groupBy("portfolio_id", "is_workday").agg(
         F.count("*").alias("n_days"),
         F.avg("r_port").alias("mean_ret"),
         F.sum("cost_applied").alias("total_cost"),

@@ -55,9 +55,9 @@ def stage_yields(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     The manifest join is an ordinary equi-join; adaptive execution turns it
     into a broadcast when the manifest proves small at run time.
     """
-    obs = fail_on_repeated_month(observations(lines))
     files = manifest.select("file_name", "series_key", "curve", "tenor_label",
                             F.col("tenor_years").cast("double").alias("tenor_years"))
+    obs = fail_on_repeated_month(observations(lines.join(files.select("file_name"), "file_name", "left_semi")))
     return obs.join(files, "file_name").select(
         "series_key", "curve", "tenor_label", "tenor_years", "obs_month", "yield_pct"
     )

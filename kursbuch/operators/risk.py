@@ -77,32 +77,22 @@ def portfolio_summary(daily: DataFrame, turnover: DataFrame, portfolios: DataFra
     )
 
 
-MAX_CONFIDENCE_LEVELS = 10_000
-
-
 def var_confidence_grid(daily: DataFrame, levels: DataFrame) -> DataFrame:
     """Parametric one-day VaR of every portfolio at every confidence level.
 
-    The confidence levels are a parameter list (tens of rows); they are read
-    once, validated (a level outside (0, 1) fails the job) and attached to
-    each portfolio's moments as a literal array, so the portfolios are never
-    shuffled for them.
+    A level outside (0, 1) fails the job.  All levels travel as one array row
+    that is joined to each portfolio's moments.
     """
-    rows = levels.select("level_id", F.col("alpha").cast("double").alias("alpha")).limit(
-        MAX_CONFIDENCE_LEVELS + 1).collect()
-    if len(rows) > MAX_CONFIDENCE_LEVELS:
-        raise ValueError(f"more than {MAX_CONFIDENCE_LEVELS} confidence levels")
-    bad = [r.alpha for r in rows if r.alpha is None or not 0.0 < r.alpha < 1.0]
-    if bad:
-        raise ValueError(f"confidence levels must lie strictly between 0 and 1, got {bad}")
-    grid = F.array(*[
-        F.struct(F.lit(r.level_id).cast("bigint").alias("level_id"), F.lit(r.alpha).alias("alpha"))
-        for r in rows
-    ]) if rows else F.array().cast("array<struct<level_id:bigint,alpha:double>>")
+    levels = levels.select(F.col("level_id").cast("bigint").alias("level_id"), F.col("alpha").cast("double").alias("alpha"))
+    bad = levels.where(~F.coalesce((F.col("alpha") > 0) & (F.col("alpha") < 1), F.lit(False)))
+    if n_bad := bad.count():
+        raise ValueError(f"{n_bad} confidence levels don't lie strictly between 0 and 1")
+    grid = levels.groupBy(F.lit(1).alias("all")).agg(F.collect_list(F.struct("level_id", "alpha")).alias("levels"))
     moments = daily.groupBy("portfolio_id").agg(
         F.count("*").alias("n"), F.avg("r_port").alias("mean_r"), F.stddev_samp("r_port").alias("sd_r")
     ).where(F.col("n") >= 2)
-    per_level = moments.select("portfolio_id", "mean_r", "sd_r", F.explode(grid).alias("lv"))
+    per_level = moments.withColumn("all", F.lit(1)).join(F.broadcast(grid), "all").select(
+        "portfolio_id", "mean_r", "sd_r", F.explode("levels").alias("lv"))
     return per_level.select(
         "portfolio_id",
         F.col("lv.level_id").alias("level_id"),
@@ -154,11 +144,27 @@ def approx_var_by_ticker(returns: DataFrame, alpha: float = 0.95, accuracy: int
     )
 
 
+def _normal_quantile_sql(p: str) -> str:
+    """The inverse normal approximation as a DuckDB expression of ``p``."""
+    from kursbuch.functions.stats import ACKLAM_A, ACKLAM_B, ACKLAM_C, ACKLAM_D, ACKLAM_P_LOW
+
+    def horner(coefs, x):
+        acc = repr(coefs[0])
+        for c in coefs[1:]:
+            acc = f"({acc}) * {x} + {c!r}"
+        return acc
+
+    tail_lo = f"({horner(ACKLAM_C, 'ql')}) / (({horner(ACKLAM_D, 'ql')}) * ql + 1)"
+    tail_hi = f"-({horner(ACKLAM_C, 'qh')}) / (({horner(ACKLAM_D, 'qh')}) * qh + 1)"
+    mid = f"({horner(ACKLAM_A, 'rr')}) * qm / (({horner(ACKLAM_B, 'rr')}) * rr + 1)"
+    return (f"CASE WHEN {p} < {ACKLAM_P_LOW} THEN {tail_lo} WHEN {p} > 1 - {ACKLAM_P_LOW} THEN {tail_hi} "
+            f"ELSE {mid} END")
+
+
 def _portfolio_summary_sql(alpha: float = 0.95) -> str:
-    from kursbuch.functions.stats import normal_quantile_value
     from kursbuch.operators.backtest import BACKTEST_CTES_SQL
 
-    z = normal_quantile_value(alpha)
+    z = _normal_quantile_sql(str(alpha))
     return f"""
 WITH {BACKTEST_CTES_SQL},
 dd AS (SELECT *, equity / max(equity) OVER (PARTITION BY portfolio_id ORDER BY dt
@@ -176,7 +182,7 @@ SELECT p.portfolio_id, p.last_e AS final_equity, p.last_e / nullif(p.first_e, 0)
        pow(p.last_e / nullif(p.first_e, 0), 252.0 / p.n) - 1 AS cagr,
        p.sd_r * sqrt(252) AS ann_vol,
        CASE WHEN p.sd_r * sqrt(252) > 0 THEN (p.mean_r * 252 - f.rf_annual) / (p.sd_r * sqrt(252)) END AS ann_sharpe,
-       p.max_drawdown, {z!r} * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist,
+       p.max_drawdown, ({z}) * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist,
        coalesce(t.avg_turnover, 0.0) AS avg_turnover
 FROM per p LEFT JOIN portfolios f USING (portfolio_id) LEFT JOIN es e USING (portfolio_id)
 LEFT JOIN turn t USING (portfolio_id)
@@ -188,10 +194,9 @@ PORTFOLIO_SUMMARY_SQL = _portfolio_summary_sql()
 
 
 def _ticker_risk_summary_sql(alpha: float = 0.95) -> str:
-    from kursbuch.functions.stats import normal_quantile_value
     from kursbuch.operators.prices import PRICE_CTES_SQL
 
-    z = normal_quantile_value(alpha)
+    z = _normal_quantile_sql(str(alpha))
     return f"""WITH {PRICE_CTES_SQL},
 dd AS (SELECT ticker, min(price / nullif(peak, 0) - 1) AS max_drawdown FROM (
          SELECT ticker, price, max(price) OVER (PARTITION BY ticker ORDER BY dt ROWS UNBOUNDED PRECEDING) AS peak
@@ -202,7 +207,7 @@ es AS (SELECT r.ticker, avg(-r.r) AS es_hist FROM returns r JOIN per p USING (ti
        WHERE -r.r >= p.var_hist GROUP BY 1)
 SELECT p.ticker, p.n, 252 * p.mean_r AS ann_mu, sqrt(252) * p.sd_r AS ann_vol,
        CASE WHEN sqrt(252) * p.sd_r > 0 THEN (252 * p.mean_r - 0.02) / (sqrt(252) * p.sd_r) END AS sharpe,
-       d.max_drawdown, {z!r} * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist
+       d.max_drawdown, ({z}) * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist
 FROM per p LEFT JOIN dd d USING (ticker) LEFT JOIN es e USING (ticker)"""
 
 
@@ -210,23 +215,6 @@ FROM per p LEFT JOIN dd d USING (ticker) LEFT JOIN es e USING (ticker)"""
 TICKER_RISK_SUMMARY_SQL = _ticker_risk_summary_sql()
 
 
-def _normal_quantile_sql(p: str) -> str:
-    """The inverse normal approximation as a DuckDB expression of ``p``."""
-    from kursbuch.functions.stats import ACKLAM_A, ACKLAM_B, ACKLAM_C, ACKLAM_D, ACKLAM_P_LOW
-
-    def horner(coefs, x):
-        acc = repr(coefs[0])
-        for c in coefs[1:]:
-            acc = f"({acc}) * {x} + {c!r}"
-        return acc
-
-    tail_lo = f"({horner(ACKLAM_C, 'ql')}) / (({horner(ACKLAM_D, 'ql')}) * ql + 1)"
-    tail_hi = f"-({horner(ACKLAM_C, 'qh')}) / (({horner(ACKLAM_D, 'qh')}) * qh + 1)"
-    mid = f"({horner(ACKLAM_A, 'rr')}) * qm / (({horner(ACKLAM_B, 'rr')}) * rr + 1)"
-    return (f"CASE WHEN {p} < {ACKLAM_P_LOW} THEN {tail_lo} WHEN {p} > 1 - {ACKLAM_P_LOW} THEN {tail_hi} "
-            f"ELSE {mid} END")
-
-
 def _var_confidence_grid_sql() -> str:
     from kursbuch.operators.backtest import BACKTEST_CTES_SQL
 

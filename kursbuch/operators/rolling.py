@@ -146,7 +146,8 @@ def rolling_sharpe(daily: DataFrame, rate_days: DataFrame, portfolios: DataFrame
     """Calendar-window Sharpe of each portfolio against its area's mean policy rate.
 
     ``rate_days`` is the daily policy rate (area, dt, rate_pct).  The rate's
-    window mean is computed once per area and day, then attached to portfolio
+    window mean is computed once per area and day, also for the days after the
+    last rate whose window still holds one, then attached to portfolio
     days by an equi-join on (area, dt), so no portfolio window reads the rate
     table.  sharpe_raw keeps the daily-mean-over-annualized-vol scale;
     sharpe_ann = 252 * sharpe_raw.
@@ -157,7 +158,10 @@ def rolling_sharpe(daily: DataFrame, rate_days: DataFrame, portfolios: DataFrame
         F.avg("r_port").over(w).alias("mean_60d"),
         (F.stddev_pop("r_port").over(w) * SQRT_DAYS).alias("vol_60d"),
     )
-    area_mean = rate_days.select(
+    last = rate_days.groupBy("area").agg(F.max("dt").alias("last"))
+    after = last.select("area", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", n))).alias("dt"),
+                        F.lit(None).cast("double").alias("rate_pct"))
+    area_mean = rate_days.select("area", "dt", "rate_pct").unionByName(after).select(
         "area", "dt", F.avg("rate_pct").over(calendar_frame(["area"], n)).alias("rate_mean")
     )
     areas = portfolios.select("portfolio_id", "rate_area")

@@ -139,10 +139,7 @@ def rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:
 
 def workday_return_profile(spark: SparkSession, root: str) -> DataFrame:
     """Backtest returns on working days against German holidays and weekends."""
-    i = Inputs(spark, root)
-    daily = i.backtest.daily
-    start, end = cal.calendar_span(daily)
-    return cal.workday_return_profile(daily, cal.dim_date(spark, start, end))
+    return cal.workday_return_profile(Inputs(spark, root).backtest.daily)
 
 
 def basket_membership_check(spark: SparkSession, root: str) -> DataFrame:

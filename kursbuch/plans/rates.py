@@ -52,15 +52,9 @@ def rate_change_mom(spark: SparkSession, root: str) -> DataFrame:
     return rates.rate_change_mom(rates.latest_rate(Inputs(spark, root).rate_days))
 
 
-def calendar_for(spark: SparkSession, root: str) -> DataFrame:
-    """The standard 1970-2049 calendar, widened if the price feed reaches outside it."""
-    quotes = Inputs(spark, root).quotes.select(F.to_date("quote_ts").alias("dt"))
-    start, end = cal.calendar_span(quotes)
-    return cal.dim_date(spark, start, end)
-
-
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return calendar_for(spark, root)
+    """The standard calendar, 1970 to 2049."""
+    return cal.dim_date(spark)
 
 
 def ingest_series_files(spark: SparkSession, folder: str, manifest: DataFrame, table: str) -> DataFrame:
@@ -89,7 +83,7 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     staged = read_replaced(spark, f"{wh}/staged_yields")
     write_step(rates.yield_curve_wide(staged), f"{wh}/yield_curve")
     write_step(i.rate_days, f"{wh}/rate_daily")
-    write_step(calendar_for(spark, root), f"{wh}/calendar")
+    write_step(cal.dim_date(spark), f"{wh}/calendar")
     counts = [read_replaced(spark, f"{wh}/{name}").select(F.lit(name).alias("table_name"),
                                                           F.count("*").alias("n_rows"))
               .groupBy("table_name").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))

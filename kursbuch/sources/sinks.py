@@ -21,6 +21,7 @@ def export_csv(df: DataFrame, target: str, partition_by: list[str] | None = None
     spark = df.sparkSession
     out = f"{target.rstrip('/')}/step={next_step(spark, target)}"
     writer = df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(out)

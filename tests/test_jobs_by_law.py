@@ -116,8 +116,7 @@ def test_workday_profile_equals_pandas_group_by(spark, data_dir, folder):
     got = portfolio.workday_return_profile(spark, root).toPandas()
     daily = portfolio.backtest_daily(spark, root).toPandas()
     from kursbuch.operators import calendar as cal
-    start, end = cal.calendar_span(Inputs(spark, root).backtest.daily)
-    days = cal.dim_date(spark, start, end).select("date_actual", "is_workday").toPandas()
+    days = cal.dim_date(spark).select("date_actual", "is_workday").toPandas()
     j = daily.merge(days, left_on="dt", right_on="date_actual", how="left")
     want = j.groupby(["portfolio_id", "is_workday"], dropna=False).agg(
         n_days=("dt", "size"), mean_ret=("r_port", "mean"), total_cost=("cost_applied", "sum")).reset_index()
