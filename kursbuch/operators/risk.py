@@ -144,6 +144,11 @@ def approx_var_by_ticker(returns: DataFrame, alpha: float = 0.95, accuracy: int
     )
 
 
+# The terms that the inverse normal approximation needs for every row of ``levels`` (DuckDB).
+_QUANTILE_TERMS_SQL = """SELECT *, sqrt(-2 * ln(alpha)) AS ql, sqrt(-2 * ln(1 - alpha)) AS qh, alpha - 0.5 AS qm,
+              (alpha - 0.5) * (alpha - 0.5) AS rr FROM {levels}"""
+
+
 def _normal_quantile_sql(p: str) -> str:
     """The inverse normal approximation as a DuckDB expression of ``p``."""
     from kursbuch.functions.stats import ACKLAM_A, ACKLAM_B, ACKLAM_C, ACKLAM_D, ACKLAM_P_LOW
@@ -164,7 +169,7 @@ def _normal_quantile_sql(p: str) -> str:
 def _portfolio_summary_sql(alpha: float = 0.95) -> str:
     from kursbuch.operators.backtest import BACKTEST_CTES_SQL
 
-    z = _normal_quantile_sql(str(alpha))
+    z = f"(SELECT {_normal_quantile_sql('alpha')} FROM ({_QUANTILE_TERMS_SQL.format(levels=f'(SELECT {alpha} AS alpha)')}))"
     return f"""
 WITH {BACKTEST_CTES_SQL},
 dd AS (SELECT *, equity / max(equity) OVER (PARTITION BY portfolio_id ORDER BY dt
@@ -182,7 +187,7 @@ SELECT p.portfolio_id, p.last_e AS final_equity, p.last_e / nullif(p.first_e, 0)
        pow(p.last_e / nullif(p.first_e, 0), 252.0 / p.n) - 1 AS cagr,
        p.sd_r * sqrt(252) AS ann_vol,
        CASE WHEN p.sd_r * sqrt(252) > 0 THEN (p.mean_r * 252 - f.rf_annual) / (p.sd_r * sqrt(252)) END AS ann_sharpe,
-       p.max_drawdown, ({z}) * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist,
+       p.max_drawdown, {z} * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist,
        coalesce(t.avg_turnover, 0.0) AS avg_turnover
 FROM per p LEFT JOIN portfolios f USING (portfolio_id) LEFT JOIN es e USING (portfolio_id)
 LEFT JOIN turn t USING (portfolio_id)
@@ -196,7 +201,7 @@ PORTFOLIO_SUMMARY_SQL = _portfolio_summary_sql()
 def _ticker_risk_summary_sql(alpha: float = 0.95) -> str:
     from kursbuch.operators.prices import PRICE_CTES_SQL
 
-    z = _normal_quantile_sql(str(alpha))
+    z = f"(SELECT {_normal_quantile_sql('alpha')} FROM ({_QUANTILE_TERMS_SQL.format(levels=f'(SELECT {alpha} AS alpha)')}))"
     return f"""WITH {PRICE_CTES_SQL},
 dd AS (SELECT ticker, min(price / nullif(peak, 0) - 1) AS max_drawdown FROM (
          SELECT ticker, price, max(price) OVER (PARTITION BY ticker ORDER BY dt ROWS UNBOUNDED PRECEDING) AS peak
@@ -207,7 +212,7 @@ es AS (SELECT r.ticker, avg(-r.r) AS es_hist FROM returns r JOIN per p USING (ti
        WHERE -r.r >= p.var_hist GROUP BY 1)
 SELECT p.ticker, p.n, 252 * p.mean_r AS ann_mu, sqrt(252) * p.sd_r AS ann_vol,
        CASE WHEN sqrt(252) * p.sd_r > 0 THEN (252 * p.mean_r - 0.02) / (sqrt(252) * p.sd_r) END AS sharpe,
-       d.max_drawdown, ({z}) * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist
+       d.max_drawdown, {z} * p.sd_r - p.mean_r AS var_norm, p.var_hist, e.es_hist
 FROM per p LEFT JOIN dd d USING (ticker) LEFT JOIN es e USING (ticker)"""
 
 
@@ -219,9 +224,7 @@ def _var_confidence_grid_sql() -> str:
     from kursbuch.operators.backtest import BACKTEST_CTES_SQL
 
     return f"""WITH {BACKTEST_CTES_SQL},
-lv AS (SELECT level_id, CAST(alpha AS DOUBLE) AS alpha, sqrt(-2 * ln(alpha)) AS ql,
-              sqrt(-2 * ln(1 - alpha)) AS qh, alpha - 0.5 AS qm, (alpha - 0.5) * (alpha - 0.5) AS rr
-       FROM alpha_levels),
+lv AS ({_QUANTILE_TERMS_SQL.format(levels="(SELECT level_id, CAST(alpha AS DOUBLE) AS alpha FROM alpha_levels)")}),
 z AS (SELECT level_id, alpha, {_normal_quantile_sql('alpha')} AS z FROM lv),
 mom AS (SELECT portfolio_id, avg(r_port) AS mean_r, stddev_samp(r_port) AS sd_r FROM daily
         GROUP BY 1 HAVING count(*) >= 2)
