@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursbuch.llm import (chat_template, decontamination, license_scan, line_dedup, near_duplicates, ngram_scoring, quality,
                           repeated_passages, source_mixing, warc)
 from kursbuch.sources.tables import read_table
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+
+def held_out() -> Column:
+    """A fifth of the documents, by the checksum of their id; rows without an id are never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -74,5 +77,5 @@ def formatted_turns_read_back(turns: DataFrame) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of all documents under a model of those not held out."""
-    return (ngram_scoring.score_documents(read_table(spark, root, "documents"), F.coalesce(~HELD_OUT, F.lit(True)))
-            .withColumn("held_out", F.coalesce(HELD_OUT, F.lit(False))))
+    return (ngram_scoring.score_documents(read_table(spark, root, "documents"), ~held_out())
+            .withColumn("held_out", held_out()))
