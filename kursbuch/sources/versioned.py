@@ -6,13 +6,14 @@ part of the table only once Spark's job commit has written its ``_SUCCESS``
 marker: a write that fails half-way leaves no visible data, and a rerun simply
 writes the next step.
 
-Two kinds of table use the layout:
+Three kinds of table use the layout:
 
 - replaced tables: the newest complete step is the whole table;
 - merged tables, partitioned by a key such as the month: each step holds only
   the partitions it rewrote, and a partition's current rows are those of the
   newest complete step that holds it.  A merge therefore rewrites only the
-  partitions it touches.
+  partitions it touches;
+- appended tables: the rows of all complete steps together are the table.
 
 Old steps stay until an operator removes them (they are also the history for
 a rollback).
@@ -75,6 +76,14 @@ def read_replaced(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/step={steps[-1]}")
 
 
+def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The rows of all complete steps of an appended table (empty when there are none)."""
+    steps = complete_steps(spark, table_dir)
+    if not steps:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_dir.rstrip('/')}/step={n}" for n in steps])
+
+
 def current_partitions(spark: SparkSession, table_dir: str, key: str) -> dict[str, int]:
     """For a merged table: partition value -> newest complete step holding it."""
     done = set(complete_steps(spark, table_dir))
