@@ -53,10 +53,10 @@ def normal_quantile(p: Column) -> Column:
             .otherwise(mid))
 
 
-def sorted_quantile(sorted_values: Column, p: float) -> Column:
+def sorted_quantile(sorted_values: Column, p: float | Column) -> Column:
     """Inclusive quantile of an ascending array, interpolating linearly at p * (k - 1)."""
     k = F.size(sorted_values)
-    pos = F.lit(float(p)) * (k - 1)
+    pos = F.lit(p).cast("double") * (k - 1)
     lo = F.floor(pos).cast("int")
     hi = F.ceil(pos).cast("int")
     x_lo = F.element_at(sorted_values, lo + 1)

@@ -81,11 +81,11 @@ def member_returns(returns: DataFrame, members: DataFrame, params: DataFrame) ->
     )
 
 
-def complete_day_rows(member_rows: DataFrame) -> DataFrame:
-    """Member rows on the days where every one of the portfolio's N members has a return.
+def with_day_counts(member_rows: DataFrame) -> DataFrame:
+    """Adds ``n_day``, the members with a return on the row's day, and ``n_members`` (N).
 
-    Adds ``n_members`` (N).  The rows are hash-partitioned by portfolio here,
-    once; all later steps of the backtest are clustered by portfolio.
+    The rows are hash-partitioned by portfolio here, once; all later steps of
+    the backtest are clustered by portfolio.
     """
     rows = member_rows.repartition("portfolio_id")
     # Both counts are windows partitioned by portfolio alone: the per-day count
@@ -94,8 +94,15 @@ def complete_day_rows(member_rows: DataFrame) -> DataFrame:
     # rows are sorted once.
     n_day = F.count("*").over(Window.partitionBy("portfolio_id").orderBy("dt").rangeBetween(0, 0))
     n_members = F.size(F.collect_set("ticker").over(Window.partitionBy("portfolio_id")))
-    rows = rows.withColumn("n_day", n_day).withColumn("n_members", n_members)
-    return rows.where(F.col("n_day") == F.col("n_members")).drop("n_day")
+    return rows.withColumn("n_day", n_day).withColumn("n_members", n_members)
+
+
+def complete_day_rows(member_rows: DataFrame) -> DataFrame:
+    """Member rows on the days where every one of the portfolio's N members has a return.
+
+    Adds ``n_members`` (N).
+    """
+    return with_day_counts(member_rows).where(F.col("n_day") == F.col("n_members")).drop("n_day")
 
 
 def month_turnover(kept: DataFrame) -> DataFrame:

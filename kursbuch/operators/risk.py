@@ -77,21 +77,30 @@ def portfolio_summary(daily: DataFrame, turnover: DataFrame, portfolios: DataFra
     )
 
 
+def confidence_levels(levels: DataFrame) -> DataFrame:
+    """All levels as one row: ``all`` = 1 to join on, and the array ``levels`` of (level_id, alpha).
+
+    A level outside (0, 1) fails the job; only the number of such levels comes
+    to the driver.
+    """
+    levels = levels.select(F.col("level_id").cast("bigint").alias("level_id"),
+                           F.col("alpha").cast("double").alias("alpha"))
+    bad = levels.where(~F.coalesce((F.col("alpha") > 0) & (F.col("alpha") < 1), F.lit(False)))
+    if n_bad := bad.count():
+        raise ValueError(f"{n_bad} confidence levels don't lie strictly between 0 and 1")
+    return levels.groupBy(F.lit(1).alias("all")).agg(F.collect_list(F.struct("level_id", "alpha")).alias("levels"))
+
+
 def var_confidence_grid(daily: DataFrame, levels: DataFrame) -> DataFrame:
     """Parametric one-day VaR of every portfolio at every confidence level.
 
     A level outside (0, 1) fails the job.  All levels travel as one array row
     that is joined to each portfolio's moments.
     """
-    levels = levels.select(F.col("level_id").cast("bigint").alias("level_id"), F.col("alpha").cast("double").alias("alpha"))
-    bad = levels.where(~F.coalesce((F.col("alpha") > 0) & (F.col("alpha") < 1), F.lit(False)))
-    if n_bad := bad.count():
-        raise ValueError(f"{n_bad} confidence levels don't lie strictly between 0 and 1")
-    grid = levels.groupBy(F.lit(1).alias("all")).agg(F.collect_list(F.struct("level_id", "alpha")).alias("levels"))
     moments = daily.groupBy("portfolio_id").agg(
         F.count("*").alias("n"), F.avg("r_port").alias("mean_r"), F.stddev_samp("r_port").alias("sd_r")
     ).where(F.col("n") >= 2)
-    per_level = moments.withColumn("all", F.lit(1)).join(F.broadcast(grid), "all").select(
+    per_level = moments.withColumn("all", F.lit(1)).join(confidence_levels(levels), "all").select(
         "portfolio_id", "mean_r", "sd_r", F.explode("levels").alias("lv"))
     return per_level.select(
         "portfolio_id",

@@ -61,6 +61,16 @@ class Inputs:
         b = self.backtest
         return measures.portfolio_daily_fact(b.daily, b.kept, self.portfolios)
 
+    @cached_property
+    def stored_daily(self) -> DataFrame:
+        """The daily backtest, written once for jobs that read it from several branches."""
+        return materialize(self.backtest.daily, "daily")
+
+    @cached_property
+    def stored_fact(self) -> DataFrame:
+        """The fact, written once for jobs that read it from several branches."""
+        return materialize(self.fact, "fact")
+
     @cached_property
     def rate_days(self) -> DataFrame:
         return rates.rate_daily(self.table("policy_rates"))
