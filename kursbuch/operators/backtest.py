@@ -43,6 +43,11 @@ def basket_members(holdings: DataFrame) -> DataFrame:
     return holdings.select("portfolio_id", canonical_ticker("ticker").alias("ticker")).distinct()
 
 
+def held_prices(prices: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The prices of tickers that a portfolio holds; a backtest needs no others."""
+    return prices.join(basket_members(holdings), "ticker", "left_semi")
+
+
 def portfolio_parameters(portfolios: DataFrame) -> DataFrame:
     """Backtest arguments per portfolio; a missing cost means the 10 bp default."""
     return portfolios.select(

@@ -44,6 +44,11 @@ class Inputs:
     def returns(self) -> DataFrame:
         return materialize(prices.daily_returns(self.prices), "returns")
 
+    @cached_property
+    def held_returns(self) -> DataFrame:
+        """Daily returns of the tickers that a portfolio holds."""
+        return materialize(prices.daily_returns(bt.held_prices(self.prices, self.holdings)), "held_returns")
+
     @cached_property
     def holdings(self) -> DataFrame:
         return self.table("holdings")
@@ -54,7 +59,7 @@ class Inputs:
 
     @cached_property
     def backtest(self) -> bt.Backtest:
-        return bt.Backtest(self.returns, self.holdings, self.portfolios)
+        return bt.Backtest(self.held_returns, self.holdings, self.portfolios)
 
     @cached_property
     def fact(self) -> DataFrame:

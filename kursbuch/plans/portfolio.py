@@ -144,7 +144,7 @@ def workday_return_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_membership_check(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return bt.basket_membership_check(i.returns, i.holdings, i.portfolios, kept=i.backtest.kept)
+    return bt.basket_membership_check(i.held_returns, i.holdings, i.portfolios, kept=i.backtest.kept)
 
 
 def format_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def var_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def lost_basket_days(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return reports.lost_basket_days(bt.member_returns(i.returns, i.backtest.members, i.backtest.params))
+    return reports.lost_basket_days(bt.member_returns(i.held_returns, i.backtest.members, i.backtest.params))
 
 
 def return_attribution(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def spark() -> SparkSession:
          .config("spark.sql.session.timeZone", "UTC")
          .getOrCreate())
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kursbuch-test-ckpt-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kursbuch-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     return s
 
