@@ -2,9 +2,9 @@
 
 Every line's hash gets a HyperLogLog sketch of the sites it appears on. Lines
 whose estimate is clearly above or below the limit are decided by it; those
-near the limit get an exact distinct count. Spread lines are cut from all
-documents, except where they make up more than half of the text: that is a copy
-of a whole document, which is for document dedup to settle.
+near the limit get an exact distinct count. Spread lines are cut from every
+document that has other lines too. One made of such lines alone stays as it is:
+that is a copy of a whole document, which is for document dedup to settle.
 
 Lines are compared without spaces at their ends; blank lines are never
 boilerplate. A null site counts as one site of its own. Null texts stay null.
@@ -27,10 +27,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def line_rows(keyed: DataFrame, site: str) -> DataFrame:
-    """A row per line that isn't blank: row key, site hash, place, length and name (hash) of the line."""
+    """A row per line that isn't blank: row key, site hash, place and name (hash) of the line."""
     lines = keyed.select(*ROW_KEY, F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return (lines.withColumn("line", F.trim("line")).where("line != ''")
-            .select(*ROW_KEY, "site", "at", F.length("line").alias("chars"), F.xxhash64("line").alias("name")))
+            .select(*ROW_KEY, "site", "at", F.xxhash64("line").alias("name")))
 
 
 def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -51,9 +51,10 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8
     keyed = with_row_key(docs)
     lines = line_rows(keyed, site)
     cuts = (lines.join(spread_lines(lines, min_sites), "name", "left_semi")
-            .groupBy(*ROW_KEY).agg(F.collect_set("at").alias("cut"), F.sum("chars").alias("cut_chars")))
+            .groupBy(*ROW_KEY).agg(F.collect_set("at").alias("cut")))
     parts = F.split("text", "\n")
-    cut = F.coalesce(2 * F.col("cut_chars") <= F.length("text"), F.lit(False))
+    written = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
+    cut = F.col("cut").isNotNull() & (F.size("cut") < written)
     places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("cut"))
     kept = F.array_join(F.transform(places, lambda at: F.get(parts, at)), "\n")
     return (keyed.join(cuts, ROW_KEY, "left")

@@ -139,6 +139,16 @@ def test_boilerplate_goes_unless_it_is_the_document(spark):
     assert line_dedup.remove_boilerplate(spark.createDataFrame(rows[:7], SCHEMA)).agg(F.sum("n_removed")).first()[0] == 0
 
 
+def test_boilerplate_goes_from_documents_that_are_mostly_boilerplate(spark):
+    menu = "a menu that is much longer than the text around it"
+    rows = [(i, f"{menu}\nown {i}\n{menu}", None, f"s{i}", None) for i in range(9)]
+    rows += [(None, f"some text of its own, of which this is all, but longer than the menu\n{menu}", None, "s1", None)] * 5
+    rows += [(10, f"{menu}\n \n{menu}", None, "s2", None)]
+    got = [(r.doc_id, r.n_removed, r.text) for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()]
+    want = [(i, 2, f"own {i}") for i in range(9)] + [(None, 1, rows[9][1].split("\n")[0])] * 5 + [(10, 0, rows[-1][1])]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
     rows = source_mixing.mix_sources(docs).collect()
     assert sorted(map(str, rows)) == sorted(map(str, source_mixing.mix_sources(docs.repartition(2)).collect()))
