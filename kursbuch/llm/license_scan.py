@@ -4,8 +4,9 @@ The texts' word k-grams are joined to those of license notices. A match of text
 place p and notice place q votes for the diagonal p - q: a quoted notice gives
 many votes on one diagonal, and on its neighbours where words were added or
 left out. Neighbouring diagonals are merged into spans, and a span counts if it
-holds enough of the notice. Short phrases count wherever all their words stand
-in a row.
+holds enough of the notice. Notices can share most of their words, so where spans
+overlap, only the one that holds most of its notice counts, or several that hold
+equal shares. Short phrases count wherever all their words stand in a row.
 
 Null and empty texts have no license. Repeated rows are scanned each on its own.
 """
@@ -81,6 +82,13 @@ def notice_spans(matches: DataFrame, slack: int = 6, min_share: float = 0.6) ->
             .drop("grams", "span", "found"))
 
 
+def best_spans(spans: DataFrame) -> DataFrame:
+    """Per row, the labels (``more``) and the best share of the spans that no better span overlaps."""
+    beaten = lambda s, every: F.exists(every, lambda o: (o["share"] > s["share"]) & (o["start"] < s["end"]) & (s["start"] < o["end"]))
+    return (spans.groupBy("row").agg(F.collect_list(F.struct("label", "share", "start", "end")).alias("spans"), F.max("share").alias("share"))
+            .select("row", F.filter("spans", lambda s: ~beaten(s, F.col("spans")))["label"].alias("more"), "share"))
+
+
 def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, phrases: DataFrame | None = None) -> DataFrame:
     """One row per document: places of license phrases, labels found and a score from 0 to 1.
 
@@ -99,7 +107,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, phrases: Da
         F.collect_list(F.when(F.col("grams") > 0, F.struct("label", "grams", "template_at", "at"))).alias("votes")),
         "license_matches")
     voted = texts.where(F.size("votes") > 0).select("row", F.inline("votes"))
-    spans = notice_spans(voted).groupBy("row").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    spans = best_spans(notice_spans(voted))
     listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return texts.join(spans, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", listed("base").alias("base_labels"),

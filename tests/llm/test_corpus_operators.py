@@ -131,6 +131,15 @@ def test_license_phrases_and_a_changed_notice(spark):
     assert (got[2].n_base, got[2].labels, got[3].labels, got[3].score) == (0, "bsd", "", 0.0) and 0 < got[2].score < 1
 
 
+def test_each_creative_commons_notice_has_its_own_label(spark):
+    labels = ["cc-by", "cc-by-nc", "cc-by-sa"]
+    notices = [license_scan.NOTICES[label] for label in labels]
+    rows = [(i, f"text before. {n}. Text after", None, None, None) for i, n in enumerate(notices)]
+    rows.append((3, f"{notices[0]}. {'other words ' * 9} {notices[2]}", None, None, None))
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == dict(enumerate([*labels, "cc-by,cc-by-sa"]))
+
+
 def test_boilerplate_goes_unless_it_is_the_document(spark):
     long = "own text that is much longer than the line shared by all sites"
     rows = [(i, f"{long} {i}\n menu \n", None, f"s{i}", None) for i in range(9)] + [(9, "menu", None, "s1", None)]
