@@ -1,17 +1,18 @@
-"""Language-model scores from a log-frequency Bloom filter.
+"""Language-model scores from a log-frequency Bloom filter and a table of word pairs.
 
-Word and word-pair counts of the training documents are rounded down to powers
-of a base and put into one Bloom filter: an n-gram of level q is entered q
-times, each time with another number. To read a count, a task probes level after
-level until one is missing. Probabilities mix the pair's relative frequency with
-the word's.
+A token's probability mixes how often it follows the word before it with how
+often it stands anywhere. In logarithms that is the word's own share plus a gain
+for each pair seen in training, so a text's score is a sum of one value per word
+and one per pair.
 
-The filter holds the n-grams that make up at least a fixed share of all training
-tokens, so its size has a bound that doesn't depend on the corpus: at most
-1 / share n-grams of each order reach it, and half as many each further two
-levels. Exact counts of all words, for the base score, stay in a Spark table:
-frequent words travel with the tasks under the same kind of bound, the others
-are joined.
+A pair's gain depends on the counts of its two words. They are rounded to powers
+of a base and put into one Bloom filter, which travels with the tasks that count
+pairs: a word of level q is entered q times, each time with another number. To
+read a count, a task probes level after level until one is missing. The filter
+holds every word, so it grows with the vocabulary.
+
+Exact word counts and the gains of all pairs stay in Spark tables. Frequent words
+and pairs travel with the tasks, at most FREQUENT of each; all others are joined.
 
 Null texts read as empty; an empty text is its end mark alone. Without training
 documents every word is unseen. Repeated rows are scored and counted each on
@@ -31,8 +32,7 @@ from pyspark.sql import functions as F
 from kursbuch.llm.text import Texts, mix, text_slices
 from kursbuch.storage import materialize
 
-FREQUENT = 1 << 17  # words with at least 1 / FREQUENT of all tokens travel with the tasks
-IN_FILTER = 1 << 22  # n-grams with at least 1 / IN_FILTER of all tokens are in the filter
+FREQUENT = 1 << 17  # words and pairs with at least 1 / FREQUENT of all tokens travel with the tasks
 STEP = 2 ** 0.5
 BITS_PER_ENTRY, PROBES = 10, 6
 SHARD_BITS = 1 << 20
@@ -54,18 +54,17 @@ def pair_names(names: np.ndarray) -> np.ndarray:
     return mix(np.concatenate([[END], names[:-1]])[:len(names)] * _U(3) + mix(names))
 
 
-def levels(counts: np.ndarray, least: float) -> np.ndarray:
-    """How many powers of STEP, from the least count on, a count reaches."""
-    return np.floor(np.log(np.maximum(counts / least, 1)) / np.log(STEP) + 1e-9).astype(np.int64) + 1
+def levels(counts: np.ndarray) -> np.ndarray:
+    """How many powers of STEP, from 1 on, a count reaches."""
+    return np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
 
 
 @dataclass
 class CountFilter:
-    """Bloom filter in shards of SHARD_BITS; an n-gram's entries all lie in one shard."""
+    """Bloom filter in shards of SHARD_BITS; a word's entries all lie in one shard."""
 
     bits: np.ndarray
     shards: int
-    least: float
 
     @staticmethod
     def places(names: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
@@ -84,7 +83,7 @@ class CountFilter:
         return np.packbits(bits, bitorder="little").tobytes()
 
     def count(self, names: np.ndarray) -> np.ndarray:
-        """Counts rounded down; 0 for n-grams that aren't held."""
+        """The largest count of each word's level; 0 for words that aren't held."""
         found = np.zeros(len(names), np.int64)
         left, level = np.arange(len(names)), 1
         shard = (names % _U(self.shards)) * _U(SHARD_BITS // 8)
@@ -96,67 +95,65 @@ class CountFilter:
             left = left[held]
             found[left] = level
             level += 1
-        return np.where(found > 0, self.least * STEP ** (found - 1.0), 0.0)
+        return np.ceil(STEP ** found * (1 - 1e-9)) - 1
 
 
-@dataclass
-class LanguageModel:
-    filter: CountFilter
-    tokens: int
-    distinct: int
-    rare: float  # mean count of the words that the filter doesn't hold
-
-    def log_probabilities(self, names: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it; ``first`` marks tokens with none."""
-        distinct, place = np.unique(names, return_inverse=True)
-        count = self.filter.count(distinct)[place]
-        pair = np.where(first, 0.0, self.filter.count(pair_names(names)))
-        before = np.concatenate([[0.0], count[:-1]])[:len(names)]
-        alone = (np.where(count > 0, count, self.rare) + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        # Rounding up the context keeps the shares of all words after it below 1.
-        after = np.minimum(pair / np.maximum(before * STEP, 1.0), 1.0)
-        weight = np.where(before > 0, PAIR_WEIGHT, 0.0) * ~first
-        return np.log10(weight * after + (1 - weight) * alone)
-
-
-def count_names(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFrame:
-    """Counts (name, n) of all tokens, or of the pairs of neighbours that are both frequent."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """Counts (name, n) of all tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, x in text_slices(batch.column(0), lower=True):
-                names, bounds = token_names(x)
-                if frequent is not None:
-                    known = np.isin(names, frequent)
-                    known[1:] &= known[:-1]
-                    known[bounds[:-1]] = False
-                    names = pair_names(names)[known]
-                found, n = np.unique(names, return_counts=True)
+                found, n = np.unique(token_names(x)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["name", "n"])
 
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
 
 
-def build_filter(grams: DataFrame, tokens: int) -> CountFilter:
-    """Filter of the given n-grams (name, n), each with at least 1 / IN_FILTER of all tokens."""
-    least = max(1.0, tokens / IN_FILTER)
-    held = materialize(grams, "frequent_ngrams")
-    level = F.floor(F.log(F.col("n") / least) / np.log(STEP) + 1e-9) + 1
-    entries = held.agg(F.sum(level)).first()[0] or 0
+def count_pairs(docs: DataFrame, words: CountFilter, total: float) -> DataFrame:
+    """Counts (name, n) of all pairs of neighbours, and the gain each pair brings to its second word.
+
+    ``total`` is the smoothed number of tokens.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for batch in batches:
+            for _, x in text_slices(batch.column(0), lower=True):
+                names, bounds = token_names(x)
+                second = np.delete(np.arange(len(names)), bounds[:-1])
+                found, at, n = np.unique(pair_names(names)[second], return_index=True, return_counts=True)
+                distinct, place = np.unique(names, return_inverse=True)
+                most = words.count(distinct)[place]
+                # Counts rounded up keep the shares of all words after one word at 1 or below.
+                odds = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * total / (most[second[at] - 1] * (most[second[at]] + 0.5))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(odds.astype(np.float32))], ["name", "n", "odds"])
+
+    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "name long, n long, odds float")
+            .groupBy("name").agg(F.sum("n").alias("n"), F.max("odds").alias("odds"))
+            .select("name", "n", F.log10(1 + F.col("odds") * F.col("n")).cast("float").alias("value")))
+
+
+def build_filter(counts: DataFrame) -> CountFilter:
+    """Filter of all words (name, n)."""
+    level = F.floor(F.log("n") / np.log(STEP) + 1e-9) + 1
+    entries = counts.agg(F.sum(level)).first()[0] or 0
     shards = max(1, -(-entries * BITS_PER_ENTRY // SHARD_BITS))
 
     def build(key: tuple, group: pa.Table) -> pa.Table:
         names = group.column("name").to_numpy().view(np.uint64)
         return pa.table({"shard": [key[0].as_py()],
-                         "bits": [CountFilter.build_shard(names, levels(group.column("n").to_numpy(), least))]})
+                         "bits": [CountFilter.build_shard(names, levels(group.column("n").to_numpy()))]})
 
     # Spark's pmod reads the name as signed; the parts give the unsigned remainder.
     high, low = F.shiftrightunsigned("name", 32), F.col("name").bitwiseAND(F.lit(0xFFFFFFFF))
     shard = F.pmod(F.pmod(high, F.lit(shards)) * ((1 << 32) % shards) + low, F.lit(shards))
-    built = held.withColumn("shard", shard).groupBy("shard").applyInArrow(build, "shard long, bits binary")
+    built = counts.withColumn("shard", shard).groupBy("shard").applyInArrow(build, "shard long, bits binary")
     bits = np.zeros((shards, SHARD_BITS // 8), np.uint8)
     for row in built.toLocalIterator():
         bits[row.shard] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(bits.ravel(), shards, least)
+    return CountFilter(bits.ravel(), shards)
 
 
 def score_documents(docs: DataFrame, trained_on: Column) -> DataFrame:
@@ -166,57 +163,63 @@ def score_documents(docs: DataFrame, trained_on: Column) -> DataFrame:
     the smoothed word frequency of each token; the score is the model's.
     """
     training = docs.where(trained_on)
-    counts = materialize(count_names(training), "token_counts")
+    counts = materialize(count_words(training), "token_counts")
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
-    common = counts.where(F.col("n") * FREQUENT >= tokens).toArrow()
+    total = tokens + 0.5 * (distinct + 1)
+    pairs = materialize(count_pairs(training, build_filter(counts), total), "pair_gains")
+    values = (counts.select("name", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))
+              .unionByName(pairs.select("name", "n", F.col("value").cast("double"), F.lit(False).alias("word"))))
+    common = values.where(F.col("n") * FREQUENT >= tokens).select("name", "value").toArrow()
     names = common.column("name").to_numpy().view(np.uint64)
     order = np.argsort(names)
-    frequent, frequent_n = names[order], common.column("n").to_numpy()[order]
-    pairs = count_names(training, frequent)
-    held = counts.unionByName(pairs).where(F.col("n") * IN_FILTER >= tokens)
-    rare, rare_words = counts.where(F.col("n") * IN_FILTER < tokens).agg(F.sum("n"), F.count("*")).first()
-    model = LanguageModel(build_filter(held, tokens), tokens, distinct, (rare or 0) / (rare_words + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent, frequent_n))
-    scale = np.log10(tokens + 0.5 * (distinct + 1))
+    shared = docs.sparkSession.sparkContext.broadcast((names[order], common.column("value").to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, frequent_n = shared.value
+        frequent, value = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, x in text_slices(batch.column(2), lower=True):
                 names, bounds = token_names(x)
-                first = np.zeros(len(names), bool)
-                first[bounds[:-1]] = True
-                owner = np.repeat(np.arange(len(x)), np.diff(bounds))
-                place = np.minimum(np.searchsorted(frequent, names), max(len(frequent) - 1, 0))
-                known = frequent[place] == names if len(frequent) else np.zeros(len(names), bool)
-                base = np.where(known, np.log10(frequent_n[place] + 0.5), 0.0) if len(frequent) else np.zeros(len(names))
-                sums = lambda v: np.bincount(owner, v, minlength=len(x))
-                n = len(x)
-                # A row for each document, and one for each rare word in it, which waits for its exact count.
-                rare, times = np.unique(np.stack([owner[~known].astype(np.uint64), names[~known]]), axis=1, return_counts=True) \
-                    if (~known).any() else (np.zeros((2, 0), np.uint64), np.zeros(0, np.int64))
-                own = rare[0].astype(np.int64)
+                n, n_names = len(x), len(names)
+                second = np.delete(np.arange(n_names), bounds[:-1])
+                owner = np.repeat(np.arange(n), np.diff(bounds))
+                owner = np.concatenate([owner, owner[second]])
+                names = np.concatenate([names, pair_names(names)[second]])
+                known, gain = np.zeros(len(names), bool), np.zeros(len(names))
+                if len(frequent):
+                    place = np.minimum(np.searchsorted(frequent, names), len(frequent) - 1)
+                    known = frequent[place] == names
+                    gain = np.where(known, value[place], 0.0)
+                sums = lambda v, part: np.bincount(owner[part], v[part], minlength=n)
+                words, pairs = slice(0, n_names), slice(n_names, None)
+                # A row for each document, and one for each rare word or pair in it, which waits for its value.
+                rare, own = names[~known], owner[~known]
+                _, at, times = np.unique(mix(rare ^ mix(own.astype(np.uint64))), return_index=True, return_counts=True)
+                rare, own = rare[at], own[at]
                 pad = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(len(own), kind)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([ids[row:row + n], ids[row + own]])),
                      pa.concat_arrays([batch.column(1).slice(row, n), pa.nulls(len(own), pa.int64())]),
-                     pa.array(np.concatenate([mix(ids[row:row + n].astype(np.uint64)), rare[1]]).view(np.int64)),
+                     pa.array(np.concatenate([mix(ids[row:row + n].astype(np.uint64)), rare]).view(np.int64)),
                      pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(times.astype(np.int64))]),
-                     pad(np.diff(bounds), pa.int64()), pad(sums(known).astype(np.int64), pa.int64()),
-                     pad(sums(base), pa.float64()), pad(sums(model.log_probabilities(names, first)), pa.float64())],
-                    ["row", "doc_id", "name", "times", "n_tokens", "n_known", "base", "score"])
+                     pad(np.diff(bounds), pa.int64()), pad(sums(known, words).astype(np.int64), pa.int64()),
+                     pad(sums(gain, words), pa.float64()), pad(sums(gain, pairs), pa.float64())],
+                    ["row", "doc_id", "name", "times", "n_tokens", "n_known", "words", "pairs"])
 
     scored = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .mapInArrow(score, "row long, doc_id long, name long, times long, n_tokens long, n_known long, base double, score double"))
-    rest = counts.where(F.col("n") * FREQUENT < tokens)
-    found = F.coalesce(F.col("n"), F.lit(0))
-    return (scored.join(rest, "name", "left").groupBy("row").agg(
+              .mapInArrow(score, "row long, doc_id long, name long, times long, n_tokens long, n_known long, words double, pairs double"))
+    rest = values.where(F.col("n") * FREQUENT < tokens).select("name", "value", "word")
+    joined = lambda kind, v: F.coalesce(F.sum(F.when(kind, v)), F.lit(0))
+    gain = F.col("times") * F.col("value")
+    sums = (scored.join(rest, "name", "left").where("n_tokens is not null or value is not null").groupBy("row").agg(
                 F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-                (F.max("n_known") + F.coalesce(F.sum(F.when(found > 0, F.col("times"))), F.lit(0))).alias("n_known"),
-                F.lit(tokens).cast("long").alias("train_tokens"),
-                (F.max("base") + F.coalesce(F.sum(F.col("times") * F.log10(found + 0.5)), F.lit(0.0))
-                 - F.max("n_tokens") * F.lit(float(scale))).alias("base_score"),
-                F.max("score").alias("score"))
-            .drop("row"))
+                (F.max("n_known") + joined(F.col("word"), F.col("times"))).alias("n_known"),
+                (F.max("words") + joined(F.col("word"), gain)).alias("words"),
+                (F.max("pairs") + joined(~F.col("word"), gain)).alias("pairs")))
+    unseen = (F.col("n_tokens") - F.col("n_known")) * float(np.log10(0.5))
+    # Every known token but the end mark has one after it, which leaves a part of its probability to pairs.
+    followed = F.greatest(F.col("n_known") - 1, F.lit(0))
+    return (sums.withColumn("base_score", F.col("words") + unseen - F.col("n_tokens") * float(np.log10(total)))
+            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+                    (F.col("base_score") + followed * float(np.log10(1 - PAIR_WEIGHT)) + F.col("pairs")).alias("score")))

@@ -225,6 +225,29 @@ def test_scores_and_counts(docs):
         assert r.score < 0
 
 
+@pytest.mark.parametrize("frequent", [1, 1 << 17])
+def test_rare_words_and_pairs_count_in_scores(spark, monkeypatch, frequent):
+    import math
+    from collections import Counter
+
+    monkeypatch.setattr(ngram_scoring, "FREQUENT", frequent)
+    texts = ["a b c", "b c a b c", "d", "a d b c e"]
+    tokens = [[*t.split(), None] for t in texts]
+    trained = tokens[::2] + tokens[1:2]
+    counts = Counter(t for own in trained for t in own)
+    pairs = Counter(p for own in trained for p in zip(own, own[1:]))
+    total = sum(counts.values()) + 0.5 * (len(counts) + 1)
+
+    def probability(before, token):
+        weight = 0.2 if counts[before] and before else 0
+        return weight * pairs[before, token] / max(counts[before], 1) + (1 - weight) * (counts[token] + 0.5) / total
+
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.score for r in ngram_scoring.score_documents(docs, F.col("doc_id") < 3).collect()}
+    assert got == {i: pytest.approx(sum(math.log10(probability(b, t)) for b, t in zip([None, *own], own)), rel=1e-5)
+                   for i, own in enumerate(tokens)}
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_empty_tables(spark, name):
     rows = [(None, None, None, None, None), (None, "a b c", None, None, None), (5, "same words here", "en", "s", 1)] + [
