@@ -1,8 +1,8 @@
 """Prepare a training corpus from raw documents, stage by stage.
 
 Each stage takes (spark, docs, folder of the other tables) and returns what it
-keeps, with the columns of ``documents``; the last returns how much of each
-document the training mix takes.
+keeps, with the columns of ``documents``; the last returns the training mix,
+piece by piece with its text.
 """
 
 from __future__ import annotations

@@ -51,7 +51,7 @@ def licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources by target weights takes from each document."""
-    return source_mixing.mix_sources(read_table(spark, root, "documents"))
+    return source_mixing.document_shares(read_table(spark, root, "documents"))
 
 
 def boilerplate_removed(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,10 @@ read against the sources' cumulative shares, say which source each slot of the
 mix takes its next block from, so every stretch of the mix has nearly the target
 shares. A source whose target exceeds its size is read again from its start.
 
+The mix is a table of pieces. Read by slot, source and place in the slot, their
+texts joined together are the training text. A piece keeps the white space after
+its words, and a text's first piece also that before them.
+
 A null source is a source of its own, listed last. Null and empty texts have no
 words and are never taken. Repeated rows are documents of their own. The same
 rows always give the same mix.
@@ -21,12 +25,13 @@ from kursbuch.storage import materialize
 
 GOLDEN_STEP = 0.6180339887498949
 SHARE_CELLS = 1024
+SPACED_WORD = r"[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+"
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, words in the text, and a hash that fixes the shuffled order."""
-    return docs.select("doc_id", "source", F.size(split_words("text")).cast("long").alias("size"),
-                       F.xxhash64("doc_id", "text").alias("place"))
+    """The documents with a number for each row, the words in the text, and a hash that fixes the shuffled order."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text",
+                       F.size(split_words("text")).cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("place"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_percent: int, max_repeat: int) -> DataFrame:
@@ -76,7 +81,7 @@ def block_schedule(sources: DataFrame, slots: int, block_words: int) -> DataFram
 
 def placed_documents(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """Where each document begins on its source's line of words."""
-    known = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"]).withColumn(
+    known = sizes.drop("text").join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"]).withColumn(
         "part", F.shiftright("place", 52))
     parts = known.groupBy("source_no", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,29 +89,60 @@ def placed_documents(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     within = Window.partitionBy("source_no", "part").orderBy("place", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (known.join(parts, ["source_no", "part"])
-            .withColumn("nth", F.row_number().over(within))
             .withColumn("start", F.col("part_start") + F.sum("size").over(within) - F.col("size")))
 
 
-def mix_sources(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), total_percent: int = 150,
-                max_repeat: int = 2, slots: int = 50_000) -> DataFrame:
-    """One row per document: size, source_size, target of its source, words taken, and its first slot in the mix."""
-    sizes = materialize(document_sizes(docs), "document_sizes")
-    sources = materialize(source_targets(sizes, weights, total_percent, max_repeat), "source_targets")
+def cut_pieces(sizes: DataFrame, sources: DataFrame, max_repeat: int, slots: int) -> DataFrame:
+    """The pieces that the mix takes from each document, with their texts.
+
+    Columns: row, slot, slot_word (words before the piece in its slot), doc_id,
+    source, first_word (from 0), n_words and text.
+    """
     total = sources.agg(F.sum("take")).first()[0] or 0
     block_words = max(1, -(-total // slots))
-    schedule = block_schedule(sources, slots, block_words)
-    pieces = F.transform(F.sequence(F.lit(0), F.lit(max_repeat - 1)), lambda again: F.struct(
+    reads = F.transform(F.sequence(F.lit(0), F.lit(max_repeat - 1)), lambda again: F.struct(
         (F.col("start") + again * F.col("source_size")).alias("begin"),
         F.least(F.col("start") + F.col("size") + again * F.col("source_size"), F.col("take")).alias("end")))
-    placed = placed_documents(sizes, sources).select("*", F.explode_outer(
-        F.filter(pieces, lambda p: p["begin"] < p["end"])).alias("piece")).select("*", "piece.*")
-    blocks = placed.withColumn("block", F.explode_outer(F.when(F.col("end").isNotNull(), F.expr(
-        f"sequence(begin div {block_words}, (end - 1) div {block_words})"))))
-    words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    return (blocks.join(schedule, ["source_no", "block"], "left")
-            .groupBy("source_no", "part", "nth")
-            .agg(*(F.first(c).alias(c) for c in ("doc_id", "source", "size", "source_size", "target")),
-                 F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), words)), F.lit(0)).alias("taken"),
-                 F.min("slot").alias("first_slot"))
-            .drop("source_no", "part", "nth"))
+    blocks = (placed_documents(sizes, sources)
+              .select("row", "source_no", F.explode(F.filter(reads, lambda p: p["begin"] < p["end"])).alias("read"))
+              .select("row", "source_no", "read.*")
+              .withColumn("block", F.explode(F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})"))))
+    block_start = F.col("block") * block_words
+    first = F.greatest("begin", block_start)
+    pieces = (blocks.join(block_schedule(sources, slots, block_words), ["source_no", "block"])
+              .groupBy("row").agg(F.collect_list(F.struct(
+                  "slot", (first - block_start).alias("slot_word"), (first - F.col("begin")).alias("first_word"),
+                  (F.least("end", block_start + block_words) - first).alias("n_words"))).alias("pieces")))
+    # Each text is split once, before its pieces become rows.
+    return (sizes.join(pieces, "row")
+            .select("row", "doc_id", "source", F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)).alias("words"), "pieces")
+            .select("row", "doc_id", "source", "words", F.explode("pieces").alias("piece"))
+            .select("row", "piece.slot", "piece.slot_word", "doc_id", "source", "piece.first_word", "piece.n_words",
+                    F.array_join(F.slice("words", (F.col("piece.first_word") + 1).cast("int"), F.col("piece.n_words").cast("int")),
+                                 "").alias("text")))
+
+
+def mix_sources(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), total_percent: int = 150,
+                max_repeat: int = 2, slots: int = 50_000) -> DataFrame:
+    """The mix, one row per piece: slot, slot_word, doc_id, source, first_word, n_words and text."""
+    sizes = materialize(document_sizes(docs), "document_sizes")
+    sources = materialize(source_targets(sizes, weights, total_percent, max_repeat), "source_targets")
+    return cut_pieces(sizes, sources, max_repeat, slots).drop("row")
+
+
+def document_shares(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), total_percent: int = 150,
+                    max_repeat: int = 2, slots: int = 50_000) -> DataFrame:
+    """What the mix takes from each document, one row for each.
+
+    Columns: doc_id, source, size, source_size, target of its source, words
+    taken, its first slot in the mix, and a hash of its pieces and their places.
+    """
+    sizes = materialize(document_sizes(docs), "document_sizes")
+    sources = materialize(source_targets(sizes, weights, total_percent, max_repeat), "source_targets")
+    taken = cut_pieces(sizes, sources, max_repeat, slots).groupBy("row").agg(
+        F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"),
+        F.bit_xor(F.xxhash64("slot", "slot_word", "first_word", "text")).alias("pieces_hash"))
+    return (sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+            .join(taken, "row", "left")
+            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    "first_slot", "pieces_hash"))

@@ -20,7 +20,7 @@ OPERATORS = {
     "near": near_duplicates.near_duplicate_groups,
     "lines": line_dedup.remove_boilerplate,
     "licenses": license_scan.scan_licenses,
-    "mix": source_mixing.mix_sources,
+    "mix": source_mixing.document_shares,
     "score": lambda d: ngram_scoring.score_documents(d, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(True))),
 }
 
@@ -159,8 +159,8 @@ def test_boilerplate_goes_from_documents_that_are_mostly_boilerplate(spark):
 
 
 def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
-    rows = source_mixing.mix_sources(docs).collect()
-    assert sorted(map(str, rows)) == sorted(map(str, source_mixing.mix_sources(docs.repartition(2)).collect()))
+    rows = source_mixing.document_shares(docs).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, source_mixing.document_shares(docs.repartition(2)).collect()))
     assert all(0 <= r.taken <= 2 * r.size for r in rows) and len(rows) == docs.count()
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
@@ -168,6 +168,25 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
     assert sum(r.taken for r in rows) == pytest.approx(1.5 * sum(r.size for r in rows), abs=3)
 
 
+def test_mix_holds_the_text_of_every_piece(docs):
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    shares = {r.doc_id: r for r in source_mixing.document_shares(docs, slots=40).collect()}
+    pieces, reads = {}, {}
+    for r in source_mixing.mix_sources(docs, slots=40).collect():
+        assert spaced(r.text) == spaced(texts[r.doc_id])[r.first_word:r.first_word + r.n_words]
+        pieces.setdefault(r.doc_id, []).append(r)
+        reads.setdefault((r.source, r.slot), []).append((r.slot_word, r.n_words))
+    for i, share in shares.items():
+        own = pieces.get(i, [])
+        assert (share.taken, share.first_slot) == (sum(r.n_words for r in own), min((r.slot for r in own), default=None))
+        if share.taken == share.size > 0:
+            assert "".join(r.text for r in sorted(own, key=lambda r: r.first_word)) == texts[i]
+    assert source_mixing.mix_sources(docs.limit(0)).count() == 0
+    assert any(s.taken == s.size > 0 for s in shares.values()) and any(s.taken > s.size for s in shares.values())
+    for block in reads.values():
+        assert [at for at, _ in sorted(block)] == [sum(n for _, n in sorted(block)[:k]) for k in range(len(block))]
+
+
 def test_warc_round_trip(spark, tmp_path):
     htmls = ["<p>ä</p>", None, "<p>ä</p>", "", "x" * 200_000, "\r\n\r\nWARC/1.1\r\n"]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}" if i else None, h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
