@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursbuch.llm import (chat_template, decontamination, license_scan, line_dedup, near_duplicates, ngram_scoring, quality,
-                          repeated_passages, source_mixing, warc)
+                          repeated_passages, source_mixing, vector_codes, warc)
 from kursbuch.sources.tables import read_table
+from kursbuch.storage import materialize
 
+MOST_BROADCAST = 100_000  # rows of a small table that travels with the tasks; a longer one is joined by shuffling
 
 def held_out() -> Column:
     """A fifth of the documents, by the checksum of their id; rows without an id are never held out."""
@@ -62,8 +66,6 @@ def boilerplate_removed(spark: SparkSession, root: str) -> DataFrame:
 def formatted_turns_read_back(turns: DataFrame) -> DataFrame:
     """Digests of the turns and of the learned text, both read back from the formatted conversations."""
     def read_back(formatted, learned):
-        import hashlib
-
         turns_text = [f"{role}\n{text}\n" for role, text in chat_template.read_turns(formatted)]
         loss = "".join(chat_template.unescape(formatted[span["start"]:span["end"]]) for span in learned)
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
@@ -79,3 +81,16 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of all documents under a model of those not held out."""
     return (ngram_scoring.score_documents(read_table(spark, root, "documents"), ~held_out())
             .withColumn("held_out", held_out()))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code and error of every embedding, with the summed error of its label and a digest of the codebooks."""
+    vectors = vector_codes.integer_vectors(read_table(spark, root, "embeddings"))
+    codebooks = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = materialize(vector_codes.encode(vectors, codebooks).select("vec_id", "label", "code", "error"), "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    if by_label.count() <= MOST_BROADCAST:
+        by_label = F.broadcast(by_label)
+    return (codes.join(by_label.withColumnRenamed("label", "of"), F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
