@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kursbuch.llm import (chat_template, decontamination, license_scan, line_dedup, near_duplicates, ngram_scoring, quality,
-                          repeated_passages, source_mixing, vector_codes, warc)
+from kursbuch.llm import (chat_template, conversation_trie, decontamination, license_scan, line_dedup, near_duplicates,
+                          ngram_scoring, quality, repeated_passages, source_mixing, vector_codes, warc)
 from kursbuch.sources.tables import read_table
 from kursbuch.storage import materialize
 
@@ -94,3 +96,39 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
         by_label = F.broadcast(by_label)
     return (codes.join(by_label.withColumnRenamed("label", "of"), F.col("label").eqNullSafe(F.col("of")))
             .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def list_digests(lists: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """SHA-256 of each key's whole numbers, ascending and joined by commas.
+
+    Numbers are joined in blocks of neighbours first, so that no task holds the whole list of a frequent key.
+    """
+    blocks = (lists.groupBy(key, F.shiftright(value, 14).alias("block"))
+              .agg(F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), ",").alias("part")))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, state = None, None
+        for batch in batches:
+            done = []
+            for at, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if state is not None and at == own:
+                    state.update(b"," + part.encode())
+                    continue
+                if state is not None:
+                    done.append((own, state.hexdigest()))
+                own, state = at, hashlib.sha256(part.encode())
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], [key, name])
+        if state is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([state.hexdigest()])], [key, name])
+
+    return (blocks.repartition(key).sortWithinPartitions(key, "block").select(key, "part")
+            .mapInArrow(digest, f"{key} {lists.schema[key].dataType.simpleString()}, {name} string"))
+
+
+def trie_with_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of shared beginnings, with a digest of the conversations that end at each node."""
+    nodes, ends = conversation_trie.prefix_trie(turns, conversations)
+    return (nodes.join(list_digests(ends, "node", "conv_id", "ends_sha256"), "node", "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+                    F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256")))
