@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursbuch.llm import (chat_template, conversation_trie, decontamination, license_scan, line_dedup, near_duplicates,
-                          ngram_scoring, quality, repeated_passages, source_mixing, vector_codes, warc)
+                          neighbour_voting, ngram_scoring, quality, repeated_passages, source_mixing, vector_codes, warc)
 from kursbuch.sources.tables import read_table
 from kursbuch.storage import materialize
 
 MOST_BROADCAST = 100_000  # rows of a small table that travels with the tasks; a longer one is joined by shuffling
 
-def held_out() -> Column:
+def held_out(fold: int = 1) -> Column:
     """A fifth of the documents, by the checksum of their id; rows without an id are never held out."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == fold, F.lit(False))
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -98,6 +98,14 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
             .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document is by the labels of similar ones, learned without a fifth of the labels."""
+    docs = read_table(spark, root, "documents")
+    voters = neighbour_voting.fit_voters(docs, read_table(spark, root, "labels").where(~held_out(0)))
+    return neighbour_voting.score_quality(docs, voters).select(
+        "doc_id", held_out(0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def list_digests(lists: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """SHA-256 of each key's whole numbers, ascending and joined by commas.
 
