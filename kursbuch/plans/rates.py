@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursbuch.operators import calendar as cal
-from kursbuch.operators import rates
+from kursbuch.operators import prices, rates
+from kursbuch.operators.ordering import number_rows
 from kursbuch.plans.inputs import Inputs
 from kursbuch.sources.series_files import scan_series_folder
 from kursbuch.sources.versioned import read_replaced, write_step
@@ -92,3 +93,22 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Published tables with the columns that name and date their rows; the calendar is one series.
+PREVIEWED = {"equities_daily": ("ticker", "dt"), "staged_yields": ("series_key", "obs_month"), "yield_curve": ("curve", "month"),
+             "rate_daily": ("area", "dt"), "calendar": (None, "date_actual")}
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the warehouse, read every published table back and number its rows by series and day."""
+    wh = warehouse_dir(spark, root)
+    write_step(prices.equities_daily(Inputs(spark, root).quotes), f"{wh}/equities_daily")
+    warehouse_build(spark, root)
+    rows = None
+    for name, (series, day) in PREVIEWED.items():
+        table = read_replaced(spark, f"{wh}/{name}")
+        part = table.select(F.lit(name).alias("table_name"), (F.col(series) if series else F.lit("")).alias("series"),
+                            F.col(day).cast("date").alias("day"), F.array(*[F.col(c).cast("string") for c in table.columns]).alias("cells"))
+        rows = part if rows is None else rows.unionByName(part)
+    return number_rows(rows, ["series", "day"], within=["table_name"]).select("table_name", "row_no", "series", "day", "cells")

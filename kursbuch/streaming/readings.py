@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursbuch.operators.models import score_readings
-from kursbuch.sources.versioned import read_appended, write_step
+from kursbuch.sources.versioned import append_step, read_appended
 
 READINGS_SCHEMA = "run_id string, ts timestamp_ntz, value double"
 _SCORED_SCHEMA = ("run_id string, ts timestamp_ntz, t bigint, value double, baseline double, residual double, "
@@ -56,8 +56,8 @@ def merge_readings(batch: DataFrame, run_params: DataFrame, table: str) -> None:
     fresh = arrivals.join(in_force, "run_id").join(
         stored.select("run_id", "ts", "run_start"), ["run_id", "ts", "run_start"], "left_anti")
     scored = score_readings(fresh.withColumnRenamed("run_start", "_start"), run_params)
-    write_step(scored.join(in_force, "run_id"), f"{table}/scored")
-    write_step(in_force, f"{table}/starts")
+    append_step(scored.join(in_force, "run_id"), f"{table}/scored")
+    append_step(in_force, f"{table}/starts")
 
 
 def read_scored_readings(spark: SparkSession, table: str) -> DataFrame:
