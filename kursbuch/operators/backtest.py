@@ -18,13 +18,14 @@ Semantics, per portfolio:
 - equity is ``start_cash * cumprod(1 + r_port)``.
 
 Plan shape.  The expensive intermediate is one row per (portfolio, member,
-day).  It is built by joining members to returns on (ticker, month) rather
-than on ticker alone: a ticker held by a large share of all portfolios then
-spreads over one join key per month instead of one task.  The member rows are
-shuffled once, by portfolio, and every later window and aggregate (per day,
-per member-month, per month) is clustered by portfolio, so it reuses that
-partitioning.  Only the per-day and per-month tables, N times smaller, are
-shuffled again.
+day).  Until the last step it is kept as one row per (portfolio, member,
+month) with the month's days in an array, some twenty times fewer rows.
+Members meet returns on (ticker, month), so a ticker held by a large share of
+all portfolios spreads over one join key per month.  N is a small aggregate
+over these rows.  They are then shuffled once, by (portfolio, month), where
+complete days, drifted weights and daily means are all found; a basket of any
+size spreads over as many tasks as it has months.  What leaves this step is the
+daily table, N times smaller, which carries N and each month's turnover.
 """
 
 from __future__ import annotations
@@ -60,11 +61,12 @@ def portfolio_parameters(portfolios: DataFrame) -> DataFrame:
     )
 
 
-def member_returns(returns: DataFrame, members: DataFrame, params: DataFrame) -> DataFrame:
-    """Every member's returns inside its portfolio's date bounds.
+def member_months(returns: DataFrame, members: DataFrame, params: DataFrame) -> DataFrame:
+    """Every member's returns inside its portfolio's date bounds, a row for each month.
 
-    Columns: portfolio_id, ticker, dt, m, r, start_cash, tc_bps.
+    Columns: portfolio_id, ticker, m, start_cash, tc_bps, days (array of dt and r).
     """
+    by_month = returns.groupBy("ticker", month_key("dt").alias("m")).agg(F.collect_list(F.struct("dt", "r")).alias("days"))
     span = returns.groupBy("ticker").agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
     lo = F.greatest(F.col("first_dt"), F.coalesce(F.col("start_date"), F.col("first_dt")))
     hi = F.least(F.col("last_dt"), F.coalesce(F.col("end_date"), F.col("last_dt")))
@@ -73,107 +75,78 @@ def member_returns(returns: DataFrame, members: DataFrame, params: DataFrame) ->
         .join(span, "ticker")
         .where(lo <= hi)
         .select(
-            "portfolio_id", "ticker", "start_cash", "tc_bps", "start_date", "end_date",
+            "portfolio_id", "ticker", "start_cash", "tc_bps", lo.alias("lo"), hi.alias("hi"),
             F.explode(F.sequence(month_key(lo), month_key(hi), F.expr("INTERVAL 1 MONTH"))).alias("m"),
         )
     )
-    r = returns.select("ticker", "dt", month_key("dt").alias("m"), "r")
-    in_bounds = (F.col("start_date").isNull() | (F.col("dt") >= F.col("start_date"))) & (
-        F.col("end_date").isNull() | (F.col("dt") <= F.col("end_date"))
-    )
-    return months.join(r, ["ticker", "m"]).where(in_bounds).select(
-        "portfolio_id", "ticker", "dt", "m", "r", "start_cash", "tc_bps"
-    )
+    in_bounds = F.filter("days", lambda d: d.dt.between(F.col("lo"), F.col("hi")))
+    return months.join(by_month, ["ticker", "m"]).select(
+        "portfolio_id", "ticker", "m", "start_cash", "tc_bps", in_bounds.alias("days")).where(F.size("days") > 0)
 
 
-def with_day_counts(member_rows: DataFrame) -> DataFrame:
-    """Adds ``n_day``, the members with a return on the row's day, and ``n_members`` (N).
+def member_counts(months: DataFrame) -> DataFrame:
+    """N, the members with a return inside the bounds, per portfolio."""
+    return months.select("portfolio_id", "ticker").distinct().groupBy("portfolio_id").agg(F.count("*").alias("n_members"))
 
-    The rows are hash-partitioned by portfolio here, once; all later steps of
-    the backtest are clustered by portfolio.
-    """
-    rows = member_rows.repartition("portfolio_id")
-    # Both counts are windows partitioned by portfolio alone: the per-day count
-    # is a range frame of the current date.  The ordered window sorts the rows
-    # by (portfolio_id, dt), which also serves the unordered one, so the wide
-    # rows are sorted once.
-    n_day = F.count("*").over(Window.partitionBy("portfolio_id").orderBy("dt").rangeBetween(0, 0))
-    n_members = F.size(F.collect_set("ticker").over(Window.partitionBy("portfolio_id")))
-    return rows.withColumn("n_day", n_day).withColumn("n_members", n_members)
 
+def complete_months(months: DataFrame) -> DataFrame:
+    """The member months cut to the days on which every one of the portfolio's N members has a return.
 
-def complete_day_rows(member_rows: DataFrame) -> DataFrame:
-    """Member rows on the days where every one of the portfolio's N members has a return.
-
-    Adds ``n_members`` (N).
+    Adds ``n_members`` (N).  A month's days are held as bits of a number, so
+    those that all members share are one bitwise aggregate.
     """
-    return with_day_counts(member_rows).where(F.col("n_day") == F.col("n_members")).drop("n_day")
+    all_members = Window.partitionBy("portfolio_id", "m")
+    own = F.expr("aggregate(days, 0L, (seen, d) -> seen | shiftleft(1L, day(d.dt)))")
+    shared = F.when(F.count("*").over(all_members) == F.col("n_members"), F.bit_and("own").over(all_members))
+    return (months.join(member_counts(months), "portfolio_id").withColumn("own", own).withColumn("shared", shared)
+            .where("shared != 0")
+            .withColumn("days", F.expr("filter(days, d -> (shared & shiftleft(1L, day(d.dt))) != 0)"))
+            .drop("own", "shared"))
 
 
-def month_turnover(kept: DataFrame) -> DataFrame:
-    """Turnover per (portfolio, month with kept days).
+def member_days(months: DataFrame) -> DataFrame:
+    """One row per member and day of the member months."""
+    return months.select(*[c for c in months.columns if c != "days"], F.inline("days"))
 
-    Columns: portfolio_id, m, month_index, turnover, first_dt (the month's
-    first kept day).  The first month has turnover 0; later months take the
-    drift of the previous month that has kept days.  A basket that has lost
-    everything has no weights left to drift: its turnover is 0.
-    """
-    member_month = kept.groupBy("portfolio_id", "m", "ticker", "n_members").agg(
-        F.product(1 + F.col("r")).alias("growth")
-    )
-    share = F.try_divide(F.col("growth"), F.sum("growth").over(Window.partitionBy("portfolio_id", "m")))
-    member_month = member_month.withColumn("w", share)
-    drift = member_month.groupBy("portfolio_id", "m").agg(
-        F.coalesce(F.sum(F.abs(F.col("w") - 1.0 / F.col("n_members"))), F.lit(0.0)).alias("drift")
-    )
-    by_month = Window.partitionBy("portfolio_id").orderBy("m")
-    return drift.select(
-        "portfolio_id",
-        "m",
-        F.row_number().over(by_month).alias("month_index"),
-        F.lag("drift", 1, 0.0).over(by_month).alias("turnover"),
-    )
+
+def with_day_counts(months: DataFrame) -> DataFrame:
+    """Member days with ``n_day``, the members with a return on that day, and ``n_members`` (N)."""
+    n_day = F.count("*").over(Window.partitionBy("portfolio_id", "dt"))
+    return member_days(months.join(member_counts(months), "portfolio_id")).withColumn("n_day", n_day)
 
 
 DAILY_COLUMNS = ("portfolio_id", "dt", "r_port", "equity", "m", "cost_applied")
 
 
-def backtest_from_kept(kept: DataFrame, turnover: DataFrame) -> DataFrame:
-    """Daily net return and equity from the kept member rows and month turnover.
+def backtest_from_months(months: DataFrame) -> DataFrame:
+    """Daily net return and equity from the complete member months.
 
-    Besides DAILY_COLUMNS the result carries the month's ``month_index`` and
-    ``turnover``, so a stored copy also yields the turnover table
-    (``turnover_from_daily``) without recomputing the member rows.
+    Besides DAILY_COLUMNS the result carries ``n_members`` and the month's
+    ``month_index`` and ``turnover``.  The first month has turnover 0; a later
+    one pays for the drift of the previous month with kept days: the distance
+    of its members' grown weights from 1/N.  A basket that has lost everything
+    has no weights left to drift: its turnover is 0.
     """
-    gross = kept.groupBy("portfolio_id", "dt", "m", "start_cash", "tc_bps").agg(
-        F.avg("r").alias("r_gross")
-    )
-    first_day = F.min("dt").over(Window.partitionBy("portfolio_id", "m"))
-    gross = gross.withColumn("first_dt", first_day)
-    daily = gross.join(turnover.select("portfolio_id", "m", "month_index", "turnover"), ["portfolio_id", "m"])
-    cost = F.when(F.col("dt") == F.col("first_dt"), F.col("tc_bps") / 10000.0 * F.col("turnover")).otherwise(0.0)
-    daily = daily.withColumn("cost_applied", cost).withColumn(
-        "r_port", F.col("r_gross") - F.col("cost_applied")
-    )
-    cum = Window.partitionBy("portfolio_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select(
-        "portfolio_id",
-        "dt",
-        "r_port",
-        (F.col("start_cash") * F.product(1 + F.col("r_port")).over(cum)).alias("equity"),
-        "m",
-        "cost_applied",
-        "month_index",
-        "turnover",
-    )
+    growth = F.expr("aggregate(days, 1D, (g, d) -> g * (1 + d.r))")
+    weight = F.try_divide(F.col("growth"), F.sum("growth").over(Window.partitionBy("portfolio_id", "m")))
+    moved = F.coalesce(F.abs(weight - 1.0 / F.col("n_members")), F.lit(0.0))
+    # Every member has a row on each kept day, so each day's sum is the whole month's drift.
+    gross = member_days(months.withColumn("growth", growth).withColumn("moved", moved)).groupBy(
+        "portfolio_id", "m", "dt", "start_cash", "tc_bps", "n_members").agg(F.avg("r").alias("r_gross"), F.sum("moved").alias("drift"))
+    by_day = Window.partitionBy("portfolio_id").orderBy("dt")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    opens = ~F.col("m").eqNullSafe(F.lag("m").over(by_day))
+    daily = gross.withColumns({"opens": opens, "before": F.lag("drift", 1, 0.0).over(by_day)}).withColumns({
+        "month_index": F.count(F.when(F.col("opens"), 1)).over(so_far).cast("int"),
+        "turnover": F.last(F.when(F.col("opens"), F.col("before")), ignorenulls=True).over(so_far)})
+    cost = F.when(F.col("opens"), F.col("tc_bps") / 10000.0 * F.col("turnover")).otherwise(0.0)
+    daily = daily.withColumn("cost_applied", cost).withColumn("r_port", F.col("r_gross") - F.col("cost_applied"))
+    equity = F.col("start_cash") * F.product(1 + F.col("r_port")).over(so_far)
+    return daily.withColumn("equity", equity).select(*DAILY_COLUMNS, "month_index", "turnover", "n_members")
 
 
 def turnover_from_daily(daily_with_months: DataFrame) -> DataFrame:
-    """The monthly turnover table from a daily backtest that carries month_index and turnover.
-
-    Every month with kept days has daily rows, so this gives the same rows as
-    ``month_turnover``; it aggregates the (N times smaller) daily table.
-    """
+    """Turnover per (portfolio, month with kept days), from the daily backtest that carries it."""
     return daily_with_months.groupBy("portfolio_id", "m").agg(
         F.max("month_index").alias("month_index"), F.max("turnover").alias("turnover"))
 
@@ -182,9 +155,10 @@ class Backtest:
     """All pieces of one backtest run, sharing one plan.
 
     ``daily``     (portfolio_id, dt, r_port, equity, m, cost_applied)
-    ``daily_with_months``  ``daily`` plus the month's month_index and turnover
+    ``daily_with_months``  ``daily`` plus N and the month's month_index and turnover
     ``turnover``  (portfolio_id, m, month_index, turnover)
     ``kept``      the complete-day member rows (portfolio_id, ticker, dt, m, r, n_members)
+    ``requested_months``  the member months before incomplete days are dropped
     ``members``   requested members in canonical form
     ``params``    the portfolio arguments
     """
@@ -192,9 +166,11 @@ class Backtest:
     def __init__(self, returns: DataFrame, holdings: DataFrame, portfolios: DataFrame):
         self.members = basket_members(holdings)
         self.params = portfolio_parameters(portfolios)
-        self.kept = complete_day_rows(member_returns(returns, self.members, self.params))
-        self.turnover = month_turnover(self.kept)
-        self.daily_with_months = backtest_from_kept(self.kept, self.turnover)
+        self.requested_months = member_months(returns, self.members, self.params)
+        months = complete_months(self.requested_months)
+        self.kept = member_days(months)
+        self.daily_with_months = backtest_from_months(months)
+        self.turnover = turnover_from_daily(self.daily_with_months)
         self.daily = self.daily_with_months.select(*DAILY_COLUMNS)
 
 
@@ -208,21 +184,13 @@ def monthly_turnover(returns: DataFrame, holdings: DataFrame, portfolios: DataFr
     return Backtest(returns, holdings, portfolios).turnover
 
 
-def basket_membership_check(
-    returns: DataFrame, holdings: DataFrame, portfolios: DataFrame, kept: DataFrame | None = None
-) -> DataFrame:
+def basket_membership_check(holdings: DataFrame, run: Backtest) -> DataFrame:
     """Validate each requested member: known, priced inside the bounds, in the basket."""
     requests = holdings.groupBy("portfolio_id", canonical_ticker("ticker").alias("ticker")).agg(
         F.count("*").alias("n_requests")
     )
-    params = portfolio_parameters(portfolios)
-    priced = (
-        member_returns(returns, basket_members(holdings), params)
-        .select("portfolio_id", "ticker").distinct().withColumn("has_returns", F.lit(True))
-    )
-    if kept is None:
-        kept = complete_day_rows(member_returns(returns, basket_members(holdings), params))
-    in_basket = kept.select("portfolio_id", "ticker").distinct().withColumn("in_basket", F.lit(True))
+    priced = run.requested_months.select("portfolio_id", "ticker").distinct().withColumn("has_returns", F.lit(True))
+    in_basket = run.kept.select("portfolio_id", "ticker").distinct().withColumn("in_basket", F.lit(True))
     return (
         requests.join(priced, ["portfolio_id", "ticker"], "left")
         .join(in_basket, ["portfolio_id", "ticker"], "left")
@@ -269,19 +237,24 @@ def latest_rows(daily: DataFrame, n: int = 10) -> DataFrame:
     ).where(F.col("rank") <= n)
 
 
-def pivot_returns(long_returns: DataFrame, tickers: list[str] | None = None) -> DataFrame:
-    """Each basket's returns as one column per ticker, one row per (portfolio_id, dt).
+def pivot_returns(long_returns: DataFrame) -> DataFrame:
+    """Each basket's returns side by side: one row per (portfolio_id, dt) with a map from ticker to return.
 
     ``long_returns`` holds (portfolio_id, ticker, dt, r), e.g. the complete-day
-    member rows.  A repeated (portfolio, date, ticker) fails the job.  The
-    column list is the sorted ticker universe of the input unless given; a
-    ticker outside a basket is NULL in that basket's rows.
+    member rows.  A row is as wide as its basket, however many tickers all
+    baskets hold together.  A repeated (portfolio, date, ticker) fails the job.
     """
-    if tickers is None:
-        tickers = sorted(r.ticker for r in long_returns.select("ticker").distinct().collect())
-    cell = F.when(F.count("r") > 1, F.raise_error(F.lit("repeated date and ticker in a basket")).cast("double")) \
-        .otherwise(F.first("r"))
-    return long_returns.groupBy("portfolio_id", "dt").pivot("ticker", tickers).agg(cell)
+    days = long_returns.groupBy("portfolio_id", "dt").agg(F.sort_array(F.collect_list(F.struct("ticker", "r"))).alias("cells"))
+    tickers = F.col("cells.ticker")
+    checked = F.when(F.size(F.array_distinct(tickers)) == F.size(tickers), F.col("cells")).otherwise(
+        F.raise_error(F.lit("repeated date and ticker in a basket")).cast(days.schema["cells"].dataType))
+    return days.select("portfolio_id", "dt", F.map_from_entries(checked).alias("returns"))
+
+
+def melt_basket_days(days: DataFrame, values: str) -> DataFrame:
+    """Basket days with a map from ticker to price back to long rows (ids, Ticker, Close_EUR) without empty cells."""
+    ids = [c for c in days.columns if c != values]
+    return days.select(*ids, F.explode(values).alias("Ticker", "Close_EUR")).where(F.col("Close_EUR").isNotNull())
 
 
 def melt_prices(wide: DataFrame, id_columns: list[str], date_column: str = "Date") -> DataFrame:

@@ -26,15 +26,17 @@ BANNER_SEPARATOR = "   •   "
 TREND_UP, TREND_DOWN, TREND_FLAT = "▲", "▼", "•"
 
 
-def portfolio_daily_fact(daily: DataFrame, kept: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """The reporting fact: value, return, drawdown, trailing trading-day risk, target weight."""
+def portfolio_daily_fact(daily: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The reporting fact: value, return, drawdown, trailing trading-day risk, target weight.
+
+    ``daily`` is the daily backtest with ``n_members``.
+    """
     rf = portfolios.select("portfolio_id", F.col("rf_annual").cast("double").alias("rf_annual"))
-    n = kept.groupBy("portfolio_id").agg(F.first("n_members").alias("n_members"))
     d = with_drawdown(daily).join(rf, "portfolio_id", "left")
     d = d.select("portfolio_id", "dt", F.col("equity").alias("port_value"),
-                 F.col("r_port").alias("port_ret"), "drawdown", "rf_annual")
+                 F.col("r_port").alias("port_ret"), "drawdown", "rf_annual", "n_members")
     risk = trading_day_risk(d, ["portfolio_id"], r="port_ret", rf_annual=F.col("rf_annual"))
-    return risk.join(n, "portfolio_id", "left").select(
+    return risk.select(
         "portfolio_id", "dt", "port_value", "port_ret", "drawdown", "vol_60d", "sharpe_60d",
         "var95_252", "es95_252", (1.0 / F.col("n_members")).alias("weight_each"),
     )

@@ -143,14 +143,14 @@ def var_backtest(fact: DataFrame) -> DataFrame:
         F.max("n_breaches").alias("max_run"))
 
 
-def lost_basket_days(member_rows: DataFrame) -> DataFrame:
-    """Per member, the days its missing return cost the portfolio, alone or with others.
+def lost_basket_days(months: DataFrame) -> DataFrame:
+    """Per member of the requested member months, the days its missing return cost the portfolio, alone or with others.
 
     Missing days are counted as the portfolio's days less the member's own, so
     no row is made for a day without a return.
     """
-    same_day = Window.partitionBy("portfolio_id").orderBy("dt").rangeBetween(0, 0)
-    rows = with_day_counts(member_rows).withColumn("first_of_day", F.col("ticker") == F.min("ticker").over(same_day))
+    same_day = Window.partitionBy("portfolio_id", "dt")
+    rows = with_day_counts(months).withColumn("first_of_day", F.col("ticker") == F.min("ticker").over(same_day))
     full, one_short = F.col("n_day") == F.col("n_members"), F.col("n_day") == F.col("n_members") - 1
     first = F.col("first_of_day")
     per = rows.groupBy("portfolio_id", "ticker").agg(

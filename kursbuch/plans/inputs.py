@@ -62,14 +62,13 @@ class Inputs:
         return bt.Backtest(self.held_returns, self.holdings, self.portfolios)
 
     @cached_property
-    def fact(self) -> DataFrame:
-        b = self.backtest
-        return measures.portfolio_daily_fact(b.daily, b.kept, self.portfolios)
+    def stored_daily(self) -> DataFrame:
+        """The daily backtest with N and turnover, written once for jobs that read it from several branches."""
+        return materialize(self.backtest.daily_with_months, "daily")
 
     @cached_property
-    def stored_daily(self) -> DataFrame:
-        """The daily backtest, written once for jobs that read it from several branches."""
-        return materialize(self.backtest.daily, "daily")
+    def fact(self) -> DataFrame:
+        return measures.portfolio_daily_fact(self.backtest.daily_with_months, self.portfolios)
 
     @cached_property
     def stored_fact(self) -> DataFrame:

@@ -30,8 +30,7 @@ def monthly_turnover(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_of(i: Inputs) -> DataFrame:
-    b = i.backtest
-    return risk.portfolio_summary(b.daily, b.turnover, i.portfolios, alpha=0.95)
+    return risk.portfolio_summary(i.stored_daily, bt.turnover_from_daily(i.stored_daily), i.portfolios, alpha=0.95)
 
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +66,7 @@ def portfolio_daily_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_strip(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return measures.kpi_strip(i.backtest.daily, i.portfolios)
+    return measures.kpi_strip(i.stored_daily, i.portfolios)
 
 
 def portfolio_with_macro(spark: SparkSession, root: str) -> DataFrame:
@@ -144,14 +143,14 @@ def workday_return_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_membership_check(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return bt.basket_membership_check(i.held_returns, i.holdings, i.portfolios, kept=i.backtest.kept)
+    return bt.basket_membership_check(i.holdings, i.backtest)
 
 
 def format_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Report-card strings from the summary and the KPI strip."""
     i = Inputs(spark, root)
     s = summary_of(i)
-    k = i.backtest.daily.groupBy("portfolio_id").agg(F.max("dt").alias("as_of"))
+    k = i.stored_daily.groupBy("portfolio_id").agg(F.max("dt").alias("as_of"))
     j = s.join(k, "portfolio_id", "left")
     return j.select(
         "portfolio_id",
@@ -168,7 +167,7 @@ def format_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pivot_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Each basket's complete-day returns, one column per member ticker."""
+    """Each basket's complete-day returns side by side, by member ticker."""
     return bt.pivot_returns(Inputs(spark, root).backtest.kept)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kursbuch.operators import backtest as bt
 from kursbuch.operators import reports
 from kursbuch.plans.inputs import Inputs
 
@@ -37,8 +36,7 @@ def var_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lost_basket_days(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
-    return reports.lost_basket_days(bt.member_returns(i.held_returns, i.backtest.members, i.backtest.params))
+    return reports.lost_basket_days(Inputs(spark, root).backtest.requested_months)
 
 
 def return_attribution(spark: SparkSession, root: str) -> DataFrame:

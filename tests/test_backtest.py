@@ -147,3 +147,15 @@ def test_pivot_fails_on_repeated_date_and_ticker(spark):
                                  "portfolio_id bigint, ticker string, dt date, r double")
     with pytest.raises(Exception, match="repeated date and ticker"):
         bt.pivot_returns(long).collect()
+
+
+def test_a_very_large_basket_is_dealt_out_by_month(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=d) for d in range(0, 360, 5)]
+    returns = spark.createDataFrame([(f"T{t}", d, 0.01) for t in range(60) for d in days if t or d.day != 1],
+                                    "ticker string, dt date, r double")
+    months = bt.complete_months(bt.member_months(returns, bt.basket_members(holdings(spark, [(1, f"t{t} ") for t in range(60)])),
+                                                 bt.portfolio_parameters(portfolios(spark, [(1, 1000.0, 0.0, 0.02, None, None)]))))
+    assert {(r.n_members, len(r.days)) for r in months.where("m = '2024-01-01'").collect()} == {(60, 6)}
+    daily = bt.backtest_from_months(months)
+    assert daily.count() == sum(d.day != 1 for d in days)
+    assert daily.agg(F.max("equity")).first()[0] == pytest.approx(1000 * 1.01 ** daily.count())

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kursbuch.operators import calendar, rates, risk, rolling
-from kursbuch.operators.backtest import month_turnover
+from kursbuch.operators.backtest import backtest_from_months
 from kursbuch.sources.price_csv import read_price_csv_folder
 
 
 def test_turnover_is_zero_after_a_total_loss(spark):
-    rows = [(1, dt.date(2024, m, 1), "A", 1, r) for m, r in ((1, 0.1), (2, -1.0), (3, 0.5))]
-    kept = spark.createDataFrame(rows, "portfolio_id long, m date, ticker string, n_members long, r double")
-    assert [r.turnover for r in month_turnover(kept).orderBy("m").collect()] == [0.0, 0.0, 0.0]
+    rows = [(1, dt.date(2024, m, 1), "A", 1, 1000.0, 10.0, [(dt.date(2024, m, 2), r)]) for m, r in ((1, 0.1), (2, -1.0), (3, 0.5))]
+    months = spark.createDataFrame(rows, "portfolio_id long, m date, ticker string, n_members long, start_cash double, tc_bps double, "
+                                         "days array<struct<dt: date, r: double>>")
+    assert [r.turnover for r in backtest_from_months(months).orderBy("dt").collect()] == [0.0, 0.0, 0.0]
 
 
 def test_price_columns_are_found_in_wide_files_and_alias_by_alias(spark, scratch):

@@ -184,9 +184,7 @@ def test_pivot_returns_melts_back_to_the_kept_rows(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     wide = portfolio.pivot_returns(spark, root)
     kept = Inputs(spark, root).backtest.kept.select("portfolio_id", "ticker", "dt", "r").toPandas()
-    tickers = [c for c in wide.columns if c not in ("portfolio_id", "dt")]
-    long = wide.unpivot(["portfolio_id", "dt"], [f"`{t}`" for t in tickers], "ticker", "r") \
-        .where(F.col("r").isNotNull()).toPandas()
+    long = wide.select("portfolio_id", "dt", F.explode("returns").alias("ticker", "r")).toPandas()
     key = ["portfolio_id", "ticker", "dt"]
     long = long.sort_values(key).reset_index(drop=True)
     kept = kept.sort_values(key).reset_index(drop=True)
