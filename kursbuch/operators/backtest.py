@@ -158,6 +158,7 @@ class Backtest:
     ``daily_with_months``  ``daily`` plus N and the month's month_index and turnover
     ``turnover``  (portfolio_id, m, month_index, turnover)
     ``kept``      the complete-day member rows (portfolio_id, ticker, dt, m, r, n_members)
+    ``months``    the member months that ``kept`` is made of
     ``requested_months``  the member months before incomplete days are dropped
     ``members``   requested members in canonical form
     ``params``    the portfolio arguments
@@ -167,9 +168,9 @@ class Backtest:
         self.members = basket_members(holdings)
         self.params = portfolio_parameters(portfolios)
         self.requested_months = member_months(returns, self.members, self.params)
-        months = complete_months(self.requested_months)
-        self.kept = member_days(months)
-        self.daily_with_months = backtest_from_months(months)
+        self.months = complete_months(self.requested_months)
+        self.kept = member_days(self.months)
+        self.daily_with_months = backtest_from_months(self.months)
         self.turnover = turnover_from_daily(self.daily_with_months)
         self.daily = self.daily_with_months.select(*DAILY_COLUMNS)
 

@@ -135,90 +135,99 @@ def ar1_filter(scored: DataFrame, run_params: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- GARCH(1,1)
 
+SCAN_BLOCK = 64
+
+
+def decay_scan(b: float, x: np.ndarray) -> np.ndarray:
+    """y[t] = b * y[t-1] + x[t] with y[-1] = 0 along the last axis, by matrix products over blocks."""
+    n = x.shape[-1]
+    size = min(SCAN_BLOCK, n)
+    blocks = np.zeros((*x.shape[:-1], -(-n // size) * size))
+    blocks[..., :n] = x
+    blocks = blocks.reshape(*x.shape[:-1], -1, size)
+    powers = b ** np.arange(size + 1)
+    lag = np.arange(size)[:, None] - np.arange(size)
+    y = blocks @ np.where(lag >= 0, powers[np.maximum(lag, 0)], 0.0).T
+    if y.shape[-2] > 1:
+        carry = decay_scan(powers[size], y[..., -1])
+        y[..., 1:, :] += powers[1:] * carry[..., :-1, None]
+    return y.reshape(*x.shape[:-1], -1)[..., :n]
+
+
 def garch_variance(x: np.ndarray, mu: float, omega: float, a: float, b: float) -> np.ndarray:
     """s2[0] = sample variance of x; s2[t] = omega + a * e[t-1]^2 + b * s2[t-1]."""
-    e = x - mu
-    coef = np.full(len(x), b)
-    coef[0] = 0.0
-    inc = np.empty(len(x))
-    inc[0] = np.var(x, ddof=1)
-    inc[1:] = omega + a * e[:-1] ** 2
-    return affine_scan(coef, inc)
+    return decay_scan(b, np.concatenate([[np.var(x, ddof=1)], omega + a * (x[:-1] - mu) ** 2]))
 
 
 def _unpack(theta: np.ndarray) -> tuple[float, float, float, float]:
+    """(mu, omega, a, b) from unbounded numbers: a + b and a's share of it are logistic."""
     mu, log_omega, u_s, u_p = theta
     s = 1.0 / (1.0 + math.exp(-u_s))
     p = 1.0 / (1.0 + math.exp(-u_p))
     return float(mu), math.exp(log_omega), s * p, s * (1.0 - p)
 
 
-def _neg_loglik(theta: np.ndarray, x: np.ndarray) -> float:
-    if not np.all(np.isfinite(theta)) or abs(theta[1]) > 50 or abs(theta[2]) > 50 or abs(theta[3]) > 50:
-        return 1e300
+def garch_loss(theta: np.ndarray, x: np.ndarray) -> tuple[float, np.ndarray]:
+    """Negative log-likelihood, and each day's derivative of it by the four unbounded parameters."""
+    if not np.all(np.isfinite(theta)) or np.abs(theta[1:]).max() > 50:
+        return math.inf, np.zeros((4, len(x)))
     mu, omega, a, b = _unpack(theta)
+    e = x - mu
     s2 = garch_variance(x, mu, omega, a, b)
     if not np.all(s2 > 0):
-        return 1e300
-    e = x - mu
-    return 0.5 * float(np.sum(np.log(2 * math.pi) + np.log(s2) + e * e / s2))
-
-
-def nelder_mead(f, x0: np.ndarray, step: np.ndarray, max_iter: int = 4000, tol: float = 1e-10) -> np.ndarray:
-    """Deterministic Nelder-Mead minimizer (standard coefficients)."""
-    n = len(x0)
-    simplex = [x0.astype("float64")]
-    for i in range(n):
-        v = x0.astype("float64").copy()
-        v[i] += step[i]
-        simplex.append(v)
-    values = [f(v) for v in simplex]
-    for _ in range(max_iter):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
+        return math.inf, np.zeros((4, len(x)))
+    steps = np.zeros((4, len(x)))
+    steps[:, 1:] = -2 * a * e[:-1], np.ones(len(x) - 1), e[:-1] ** 2, s2[:-1]
+    by_mu, by_omega, by_a, by_b = 0.5 * (1 / s2 - e * e / s2 ** 2) * decay_scan(b, steps)
+    s, p = a + b, a / (a + b)
+    slopes = np.stack([by_mu - e / s2, by_omega * omega, (1 - s) * (a * by_a + b * by_b), s * p * (1 - p) * (by_a - by_b)])
+    return 0.5 * float(np.sum(np.log(2 * math.pi * s2) + e * e / s2)), slopes
+
+
+def descend(loss, start: np.ndarray, max_steps: int = 100, tol: float = 1e-7) -> tuple[float, np.ndarray]:
+    """Smallest loss found and where, by quasi-Newton steps (BFGS) whose first curvature comes from the days' derivatives."""
+    at, (value, slopes) = start, loss(start)
+    slope, curvature = slopes.sum(1), slopes @ slopes.T
+    inverse = np.linalg.inv(curvature + 1e-8 * (np.trace(curvature) + 1) * np.eye(len(at)))
+    for _ in range(max_steps):
+        step = -inverse @ slope
+        gain = -slope @ step
+        if not gain > tol:
+            break
+        size = min(1.0, 3.0 / np.abs(step).max())
+        while size > 1e-10:
+            new_value, slopes = loss(at + size * step)
+            if new_value <= value - 1e-4 * size * gain:
+                break
+            size /= 2
+        else:
             break
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        refl = centroid + (centroid - worst)
-        f_refl = f(refl)
-        if values[0] <= f_refl < values[-2]:
-            simplex[-1], values[-1] = refl, f_refl
-            continue
-        if f_refl < values[0]:
-            exp_ = centroid + 2.0 * (centroid - worst)
-            f_exp = f(exp_)
-            if f_exp < f_refl:
-                simplex[-1], values[-1] = exp_, f_exp
-            else:
-                simplex[-1], values[-1] = refl, f_refl
-            continue
-        contr = centroid + 0.5 * (worst - centroid)
-        f_contr = f(contr)
-        if f_contr < values[-1]:
-            simplex[-1], values[-1] = contr, f_contr
-            continue
-        best = simplex[0]
-        simplex = [best] + [best + 0.5 * (v - best) for v in simplex[1:]]
-        values = [values[0]] + [f(v) for v in simplex[1:]]
-    return simplex[int(np.argmin(values))]
+        move, turn = size * step, slopes.sum(1) - slope
+        at, value, slope = at + move, new_value, slope + turn
+        along = move @ turn
+        if along > 1e-12:
+            keep = np.eye(len(at)) - np.outer(move, turn) / along
+            inverse = keep @ inverse @ keep.T + np.outer(move, move) / along
+    return value, at
 
 
 def fit_garch(x: np.ndarray) -> tuple[float, float, float, float]:
-    """Maximum-likelihood (mu, omega, a, b) of a constant-mean Gaussian GARCH(1,1)."""
+    """Maximum-likelihood (mu, omega, a, b) of a constant-mean Gaussian GARCH(1,1), the best from several starts.
+
+    The last starts lie where shocks have next to no effect and the variance only drifts from its first value: the
+    likelihood is flat around there, and returns without clusters of volatility often fit best in that corner.
+    """
     var = float(np.var(x, ddof=1))
-    best = None
-    for a0, b0 in ((0.05, 0.90), (0.10, 0.80), (0.02, 0.97)):
-        s0, p0 = a0 + b0, a0 / (a0 + b0)
-        theta0 = np.array([float(np.mean(x)), math.log(max(var * (1 - s0), 1e-12)),
-                           math.log(s0 / (1 - s0)), math.log(p0 / (1 - p0))])
-        theta = nelder_mead(lambda t: _neg_loglik(t, x), theta0, np.array([0.05 * math.sqrt(var) + 1e-6, 0.5, 0.5, 0.5]))
-        theta = nelder_mead(lambda t: _neg_loglik(t, x), theta, np.array([0.01 * math.sqrt(var) + 1e-6, 0.1, 0.1, 0.1]))
-        val = _neg_loglik(theta, x)
-        if best is None or val < best[0]:
-            best = (val, theta)
-    return _unpack(best[1])
+
+    def loss(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        return garch_loss(theta, x)
+
+    found = []
+    for a, b in ((0.05, 0.90), (0.30, 0.40), (0.02, 0.97), (0.001, 0.998), (1e-6, 0.9999), (1e-6, 0.99)):
+        start = [float(np.mean(x)), math.log(max(var * (1 - a - b), 1e-12)), math.log((a + b) / (1 - a - b)), math.log(a / b)]
+        found.append(descend(loss, np.array(start), max_steps=12))
+    leading = sorted(found, key=lambda f: f[0])[:4]
+    return _unpack(min((descend(loss, at) for _, at in leading), key=lambda f: f[0])[1])
 
 
 def _garch_group(pdf: pd.DataFrame, min_obs: int) -> pd.DataFrame:

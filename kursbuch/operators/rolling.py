@@ -7,15 +7,19 @@ Two kinds of frame exist:
 - trading-day frames, the last ``n`` rows, NULL until the frame is full.
 
 Every window is partitioned by the series key, so a frame never crosses a
-series and the work spreads over series.  Quantile and shortfall share one
-collected, sorted frame, because the shortfall threshold belongs to the
-frame itself and two stacked window aggregates cannot express that.
+series and the work spreads over series.  Quantile and shortfall read one
+sorted frame that moves along the series: each step adds a return and drops
+those that leave, so no frame is collected or sorted anew.  A series has at
+most one row per calendar day, which bounds what a task holds.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,29 +52,57 @@ def rolling_mean(returns: DataFrame, by: Sequence[str] = ("ticker",), n: int = 6
     return returns.select(*by, "dt", F.avg(r).over(w).alias(f"mean_{n}d"))
 
 
-def _frame_tail(returns: DataFrame, by: Sequence[str], w, p: float, r: str) -> DataFrame:
-    frame = F.sort_array(F.collect_list(r).over(w))
-    return returns.select(*by, "dt", frame.alias("_frame")).select(
-        *by, "dt", F.size("_frame").cast("bigint").alias("k"),
-        sorted_quantile(F.col("_frame"), p).alias("q"), "_frame"
-    )
+def sliding_tails(places: list[int], values: list[float | None], n: int, p: float) -> list[tuple]:
+    """For each row, the number k, the p-quantile and the mean at or below it of the values at its last n places.
+
+    Places ascend; missing values don't count. The quantile interpolates linearly at p * (k - 1).
+    """
+    frame: list[float] = []
+    tails, first = [], 0
+    for place, value in zip(places, values):
+        while places[first] <= place - n:
+            if values[first] is not None:
+                del frame[bisect_left(frame, values[first])]
+            first += 1
+        if value is not None:
+            insort(frame, value)
+        if not frame:
+            tails.append((0, None, None))
+            continue
+        at = p * (len(frame) - 1)
+        low = frame[math.floor(at)]
+        q = low + (frame[math.ceil(at)] - low) * (at - math.floor(at))
+        worst = frame[:bisect_right(frame, q)]
+        tails.append((len(frame), q, sum(worst) / len(worst)))
+    return tails
+
+
+def with_tails(rows: DataFrame, by: Sequence[str], n: int, p: float, r: str, calendar_days: bool) -> DataFrame:
+    """Adds _k, _q and _es of ``sliding_tails`` over the last n calendar days or the last n rows."""
+    def add(series: pa.Table) -> pa.Table:
+        series = series.sort_by("dt")
+        places = series.column("dt").cast(pa.int32()).to_pylist() if calendar_days else list(range(len(series)))
+        tails = zip(*sliding_tails(places, series.column(r).to_pylist(), n, p))
+        for name, kind, values in zip(("_k", "_q", "_es"), (pa.int64(), pa.float64(), pa.float64()), tails):
+            series = series.append_column(name, pa.array(values, kind))
+        return series
+
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.groupBy(*by).applyInArrow(add, f"{types}, _k bigint, _q double, _es double")
 
 
 def rolling_var(returns: DataFrame, by: Sequence[str] = ("ticker",), n: int = 252,
                 p: float = 0.05, r: str = "r") -> DataFrame:
     """Historical one-day VaR as a (negative) return over n calendar days."""
-    t = _frame_tail(returns, by, calendar_frame(by, n), p, r)
-    return t.select(*by, "dt", "k", F.col("q").alias(f"var_{n}d"))
+    t = with_tails(returns.select(*by, "dt", r), by, n, p, r, calendar_days=True)
+    return t.select(*by, "dt", F.col("_k").alias("k"), F.col("_q").alias(f"var_{n}d"))
 
 
 def rolling_es(returns: DataFrame, by: Sequence[str] = ("ticker",), n: int = 252,
                p: float = 0.05, r: str = "r") -> DataFrame:
     """Mean return at or below the frame's own p-quantile, over n calendar days."""
-    t = _frame_tail(returns, by, calendar_frame(by, n), p, r)
-    return t.select(
-        *by, "dt", F.col("q").alias(f"var_{n}d"),
-        mean_at_or_below(F.col("_frame"), F.col("q")).alias(f"es_{n}d"),
-    )
+    t = with_tails(returns.select(*by, "dt", r), by, n, p, r, calendar_days=True)
+    return t.select(*by, "dt", F.col("_q").alias(f"var_{n}d"), F.col("_es").alias(f"es_{n}d"))
 
 
 def trading_day_risk(returns: DataFrame, by: Sequence[str], r: str = "r",
@@ -84,19 +116,16 @@ def trading_day_risk(returns: DataFrame, by: Sequence[str], r: str = "r",
     """
     rf = rf_annual if isinstance(rf_annual, Column) else F.lit(float(rf_annual))
     wv = row_frame(by, vol_n)
-    wt = row_frame(by, tail_n)
     full_v = F.count(r).over(wv) == vol_n
-    tail = F.sort_array(F.collect_list(r).over(wt))
     out = returns.withColumn("_vol", F.when(full_v, F.stddev_samp(r).over(wv) * SQRT_DAYS)) \
-        .withColumn("_mean", F.avg(r).over(wv)) \
-        .withColumn("_tail", F.when(F.size(tail) == tail_n, tail))
-    out = out.withColumn("_q", sorted_quantile(F.col("_tail"), p))
-    return out.withColumn("vol_60d", F.col("_vol")) \
+        .withColumn("_mean", F.avg(r).over(wv))
+    full = F.col("_k") == tail_n
+    return with_tails(out, by, tail_n, p, r, calendar_days=False).withColumn("vol_60d", F.col("_vol")) \
         .withColumn("sharpe_60d", F.when(F.col("_vol") > 0,
                                          (F.col("_mean") * TRADING_DAYS - rf) / F.col("_vol"))) \
-        .withColumn("var95_252", F.col("_q")) \
-        .withColumn("es95_252", mean_at_or_below(F.col("_tail"), F.col("_q"))) \
-        .drop("_vol", "_mean", "_tail", "_q")
+        .withColumn("var95_252", F.when(full, F.col("_q"))) \
+        .withColumn("es95_252", F.when(full, F.col("_es"))) \
+        .drop("_vol", "_mean", "_k", "_q", "_es")
 
 
 def latest_trading_day_risk(returns: DataFrame, by: Sequence[str], r: str = "r",

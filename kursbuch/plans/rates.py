@@ -10,6 +10,7 @@ from kursbuch.operators import prices, rates
 from kursbuch.operators.ordering import number_rows
 from kursbuch.plans.inputs import Inputs
 from kursbuch.sources.series_files import scan_series_folder
+from kursbuch.sources import sinks
 from kursbuch.sources.versioned import read_replaced, write_step
 from kursbuch.storage import warehouse_dir
 
@@ -112,3 +113,19 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
                             F.col(day).cast("date").alias("day"), F.array(*[F.col(c).cast("string") for c in table.columns]).alias("cells"))
         rows = part if rows is None else rows.unionByName(part)
     return number_rows(rows, ["series", "day"], within=["table_name"]).select("table_name", "row_no", "series", "day", "cells")
+
+
+def export_macro_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Publish daily policy rates by area and yields by curve as headed CSV, and read both back."""
+    target = f"{warehouse_dir(spark, root)}/exports"
+    i = Inputs(spark, root)
+    policy = i.rate_days.select("area", F.col("dt").alias("Date"), F.col("rate_pct").alias("PolicyRate_pct"))
+    yields = rates.yields_long(rates.yield_curve_wide(i.staged_yields)).select(
+        "curve", F.col("month").alias("Date"), F.col("tenor_years").alias("TenorY"), F.col("yield_pct").alias("Yield_pct"))
+    policy_out = sinks.export_csv(policy.repartition("area"), f"{target}/rate_daily", partition_by=["area"])
+    yields_out = sinks.export_csv(yields.repartition("curve"), f"{target}/yields_long", partition_by=["curve"])
+    policy = sinks.read_csv_export(spark, policy_out, "Date date, PolicyRate_pct double, area string")
+    yields = sinks.read_csv_export(spark, yields_out, "Date date, TenorY double, Yield_pct double, curve string")
+    return policy.select(F.lit("rate_daily").alias("export"), F.col("area").alias("series"), "Date", F.lit(0.0).alias("TenorY"),
+                         F.col("PolicyRate_pct").alias("Pct")).unionByName(
+        yields.select(F.lit("yields_long").alias("export"), F.col("curve").alias("series"), "Date", "TenorY", F.col("Yield_pct").alias("Pct")))

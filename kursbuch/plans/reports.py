@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kursbuch.operators import reports
+from kursbuch.operators import dependence, reports
 from kursbuch.plans.inputs import Inputs
 
 
@@ -46,3 +46,17 @@ def return_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def month_spine(spark: SparkSession, root: str) -> DataFrame:
     return reports.month_spine(Inputs(spark, root).staged_yields)
+
+
+def member_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return dependence.member_correlations(Inputs(spark, root).backtest.months)
+
+
+def yield_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return dependence.yield_sensitivity(i.stored_daily, i.staged_yields, curve="CV000AAA")
+
+
+def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return dependence.benchmark_comparison(i.backtest.daily, i.prices, i.portfolios, benchmark="ZXBX.IX")
