@@ -1,22 +1,29 @@
-"""Language-model scores from a log-frequency Bloom filter and a table of word pairs.
+"""Language-model scores from log-frequency Bloom filters of word pairs.
 
-A token's probability mixes how often it follows the word before it with how
-often it stands anywhere. In logarithms that is the word's own share plus a gain
-for each pair seen in training, so a text's score is a sum of one value per word
-and one per pair.
+A token's probability mixes how often it follows the token before it with how
+often it stands anywhere (Dirichlet smoothing):
 
-A pair's gain depends on the counts of its two words. They are rounded to powers
-of a base and put into one Bloom filter, which travels with the tasks that count
-pairs: a word of level q is entered q times, each time with another number. To
-read a count, a task probes level after level until one is missing. The filter
-holds every word, so it grows with the vocabulary.
+    P(b | a) = (n(a b) + PRIOR * P(b)) / (n(a) + PRIOR)
+    P(b)     = (n(b) + 0.5) / (all tokens + 0.5 * (distinct tokens + 1))
 
-Exact word counts and the gains of all pairs stay in Spark tables. Frequent words
-and pairs travel with the tasks, at most FREQUENT of each; all others are joined.
+Every text ends with a mark, which also stands before its first word.
+
+Tokens are dealt into cells by the hash of their name. A cell holds its words
+with exact counts, and a Bloom filter of all pairs that end in one of them. The
+filter keeps pair counts rounded down to powers of STEP: a pair of level q is
+entered q times, each time with another number, and read by probing level after
+level until one is missing. Every word and every pair of the training texts is
+counted and held.
+
+Cells travel with the tasks, at most PART_BYTES of them at a time. A larger
+model is sent in several parts, with one pass over the texts for each; a pass
+adds up what its cells know of each text. So memory is bounded, and the work
+grows with the number of parts: give workers with more memory larger parts.
 
 Null texts read as empty; an empty text is its end mark alone. Without training
 documents every word is unseen. Repeated rows are scored and counted each on
-its own.
+its own. Several parts tell rows apart by their place, so the table must come in
+the same order each time it is read, as files do.
 """
 
 from __future__ import annotations
@@ -32,11 +39,12 @@ from pyspark.sql import functions as F
 from kursbuch.llm.text import Texts, mix, text_slices
 from kursbuch.storage import materialize
 
-FREQUENT = 1 << 17  # words and pairs with at least 1 / FREQUENT of all tokens travel with the tasks
+PRIOR = 300.0
 STEP = 2 ** 0.5
 BITS_PER_ENTRY, PROBES = 10, 6
-SHARD_BITS = 1 << 20
-PAIR_WEIGHT = 0.2
+CELL_BYTES = 1 << 22  # text that one cell stands for
+PART_BYTES = 1 << 26
+MOST_WAITING = 1 << 21  # tokens that a task counts at once
 END = np.uint64(0x51ED270B27F6C1A5)
 _U = np.uint64
 
@@ -50,8 +58,13 @@ def token_names(x: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_names(names: np.ndarray) -> np.ndarray:
-    """Name of each token together with the one before it; the first has none before."""
-    return mix(np.concatenate([[END], names[:-1]])[:len(names)] * _U(3) + mix(names))
+    """32-bit name of each token together with the one before it; before a text's first word stands an end."""
+    before = np.concatenate([[END], names[:-1]])[:len(names)]
+    return (mix(before * _U(3) + mix(names)) >> _U(32)).astype(np.uint32)
+
+
+def cell_of(names: np.ndarray, cells: int) -> np.ndarray:
+    return mix(names ^ _U(0xA0761D6478BD642F)) % _U(cells)
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -59,101 +72,149 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
 
 
-@dataclass
-class CountFilter:
-    """Bloom filter in shards of SHARD_BITS; a word's entries all lie in one shard."""
-
-    bits: np.ndarray
-    shards: int
-
-    @staticmethod
-    def places(names: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
-        entry = mix(names ^ mix(np.asarray(level, np.uint64) + np.zeros(1, np.uint64)))
-        step = (entry >> _U(32)) | _U(1)
-        for i in range(PROBES):
-            yield (entry + _U(i) * step) & _U(SHARD_BITS - 1)
-
-    @staticmethod
-    def build_shard(names: np.ndarray, level: np.ndarray) -> bytes:
-        bits = np.zeros(SHARD_BITS, bool)
-        entries = np.repeat(names, level)
-        nth = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level) + 1
-        for place in CountFilter.places(entries, nth):
-            bits[place] = True
-        return np.packbits(bits, bitorder="little").tobytes()
-
-    def count(self, names: np.ndarray) -> np.ndarray:
-        """The largest count of each word's level; 0 for words that aren't held."""
-        found = np.zeros(len(names), np.int64)
-        left, level = np.arange(len(names)), 1
-        shard = (names % _U(self.shards)) * _U(SHARD_BITS // 8)
-        while len(left):
-            own, base = names[left], shard[left]
-            held = np.ones(len(left), bool)
-            for place in self.places(own, level):
-                held &= (self.bits[base + (place >> _U(3))] >> (place & _U(7)).astype(np.uint8) & 1).astype(bool)
-            left = left[held]
-            found[left] = level
-            level += 1
-        return np.ceil(STEP ** found * (1 - 1e-9)) - 1
+def _probes(pairs: np.ndarray, level: int | np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
+    """The places, below ``bits``, at which a filter marks a pair at a level."""
+    entry = mix(pairs.astype(np.uint64) * _U(0x9E3779B1) + np.asarray(level, np.uint64))
+    step = (entry >> _U(32)) | _U(1)
+    for i in range(PROBES):
+        yield (entry + _U(i) * step) % bits.astype(np.uint64)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Counts (name, n) of all tokens."""
+def _summed(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct names, ascending, with the sums of their counts."""
+    order = np.argsort(names)
+    names, counts = names[order], counts[order]
+    first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
+    return names[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch between bounds."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def count_by_cell(docs: DataFrame, cells: int) -> DataFrame:
+    """Counts of words and pairs, packed: a row for each cell of each stretch of MOST_WAITING tokens."""
+    def pack(names: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+        words, word_counts = np.unique(names, return_counts=True)
+        own = cell_of(words, cells)
+        order = np.argsort(own, kind="stable")
+        keys, pair_counts = np.unique(cell_of(names, cells) << _U(32) | pairs, return_counts=True)
+        found = np.unique(own)
+        word_bounds = np.append(np.searchsorted(own[order], found), len(own))
+        pair_bounds = np.append(np.searchsorted(keys >> _U(32), found), len(keys))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.astype(np.int64)), _blobs(words[order], word_bounds), _blobs(word_counts[order].astype(np.uint32), word_bounds),
+             _blobs(keys.astype(np.uint32), pair_bounds), _blobs(pair_counts.astype(np.uint32), pair_bounds)],
+            ["cell", "words", "word_counts", "pairs", "pair_counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for _, x in text_slices(batch.column(0), lower=True):
-                found, n = np.unique(token_names(x)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["name", "n"])
+                names, _ = token_names(x)
+                waiting.append((names, pair_names(names)))
+                if sum(len(names) for names, _ in waiting) >= MOST_WAITING:
+                    yield pack(*map(np.concatenate, zip(*waiting)))
+                    waiting = []
+        if waiting:
+            yield pack(*map(np.concatenate, zip(*waiting)))
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(
+        count, "cell long, words binary, word_counts binary, pairs binary, pair_counts binary")
+
+
+def build_cell(key: tuple, rows: pa.Table) -> pa.Table:
+    """One cell's words with their counts, and the filter of its pairs."""
+    column = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+    words, counts = _summed(column("words", np.uint64), column("word_counts", np.uint32).astype(np.int64))
+    pairs, pair_counts = _summed(column("pairs", np.uint32), column("pair_counts", np.uint32).astype(np.int64))
+    level = levels(pair_counts)
+    entries = np.repeat(pairs, level)
+    nth = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level) + 1
+    marks = np.zeros(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, np.uint8)
+    for place in _probes(entries, nth, np.array([len(marks)])):
+        marks[place] = 1
+    return pa.table({"cell": [key[0].as_py()], "n_words": [len(words)], "n_tokens": [int(counts.sum())],
+                     "words": [words.tobytes()], "counts": [counts.tobytes()], "filter": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
 
+@dataclass
+class ModelPart:
+    """Neighbouring cells from ``first`` on: all their words, and their filters end to end."""
+
+    first: int
+    cells: int
+    words: np.ndarray
+    counts: np.ndarray
+    filters: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def load(cls, rows: pa.Table, first: int, last: int, cells: int) -> ModelPart:
+        column = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        words = column("words", np.uint64)
+        order = np.argsort(words)
+        sizes = np.zeros(last - first + 1, np.int64)
+        sizes[rows.column("cell").to_numpy() - first] = [len(f.as_py()) for f in rows.column("filter")]
+        return cls(first, cells, words[order], column("counts", np.int64)[order], column("filter", np.uint8),
+                   np.concatenate([[0], np.cumsum(sizes)]) * 8)
+
+    def holds(self, names: np.ndarray) -> np.ndarray:
+        own = cell_of(names, self.cells).astype(np.int64) - self.first
+        return (own >= 0) & (own < len(self.starts) - 1)
+
+    def word_counts(self, names: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(names), np.int64)
+        at = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
+        return np.where(self.words[at] == names, self.counts[at], 0)
+
+    def pair_counts(self, names: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The least count of the highest level at which the filter of a token's cell holds its pair; 0 for none."""
+        own = cell_of(names, self.cells).astype(np.int64) - self.first
+        start, bits = self.starts[own], self.starts[own + 1] - self.starts[own]
+        found = np.zeros(len(names), np.int64)
+        left, level = np.flatnonzero(bits), 1
+        while len(left):
+            held = np.ones(len(left), bool)
+            for place in _probes(pairs[left], level, bits[left]):
+                at = start[left] + place.astype(np.int64)
+                held &= (self.filters[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            left = left[held]
+            found[left] = level
+            level += 1
+        return np.where(found > 0, np.ceil(STEP ** (found - 1) - 1e-9), 0)
 
-def count_pairs(docs: DataFrame, words: CountFilter, total: float) -> DataFrame:
-    """Counts (name, n) of all pairs of neighbours, and the gain each pair brings to its second word.
 
-    ``total`` is the smoothed number of tokens.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def partial_scores(docs: DataFrame, part: ModelPart, total: float) -> DataFrame:
+    """What one part of the model adds to each document's counts and scores. ``total`` is the smoothed number of tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(part)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = shared.value
         for batch in batches:
-            for _, x in text_slices(batch.column(0), lower=True):
+            for row, x in text_slices(batch.column(2), lower=True):
                 names, bounds = token_names(x)
-                second = np.delete(np.arange(len(names)), bounds[:-1])
-                found, at, n = np.unique(pair_names(names)[second], return_index=True, return_counts=True)
-                distinct, place = np.unique(names, return_inverse=True)
-                most = words.count(distinct)[place]
-                # Counts rounded up keep the shares of all words after one word at 1 or below.
-                odds = PAIR_WEIGHT / (1 - PAIR_WEIGHT) * total / (most[second[at] - 1] * (most[second[at]] + 0.5))
+                own = part.holds(names)
+                owner = np.repeat(np.arange(len(x)), np.diff(bounds))[own]
+                names, pairs = names[own], pair_names(names)[own]
+                counts = part.word_counts(names)
+                share = (counts + 0.5) / total
+                base = np.log10(share)
+                model = base + np.log10(1 + part.pair_counts(names, pairs) / (PRIOR * share)) - np.log10(1 + counts / PRIOR)
+                sums = lambda values: np.bincount(owner, values, minlength=len(x))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(odds.astype(np.float32))], ["name", "n", "odds"])
-
-    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "name long, n long, odds float")
-            .groupBy("name").agg(F.sum("n").alias("n"), F.max("odds").alias("odds"))
-            .select("name", "n", F.log10(1 + F.col("odds") * F.col("n")).cast("float").alias("value")))
-
+                    [batch.column(0).slice(row, len(x)), batch.column(1).slice(row, len(x)), pa.array(np.bincount(owner, minlength=len(x))),
+                     pa.array(sums(counts > 0).astype(np.int64)), pa.array(sums(base)), pa.array(sums(model))],
+                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-def build_filter(counts: DataFrame) -> CountFilter:
-    """Filter of all words (name, n)."""
-    level = F.floor(F.log("n") / np.log(STEP) + 1e-9) + 1
-    entries = counts.agg(F.sum(level)).first()[0] or 0
-    shards = max(1, -(-entries * BITS_PER_ENTRY // SHARD_BITS))
-
-    def build(key: tuple, group: pa.Table) -> pa.Table:
-        names = group.column("name").to_numpy().view(np.uint64)
-        return pa.table({"shard": [key[0].as_py()],
-                         "bits": [CountFilter.build_shard(names, levels(group.column("n").to_numpy()))]})
-
-    # Spark's pmod reads the name as signed; the parts give the unsigned remainder.
-    high, low = F.shiftrightunsigned("name", 32), F.col("name").bitwiseAND(F.lit(0xFFFFFFFF))
-    shard = F.pmod(F.pmod(high, F.lit(shards)) * ((1 << 32) % shards) + low, F.lit(shards))
-    built = counts.withColumn("shard", shard).groupBy("shard").applyInArrow(build, "shard long, bits binary")
-    bits = np.zeros((shards, SHARD_BITS // 8), np.uint8)
-    for row in built.toLocalIterator():
-        bits[row.shard] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(bits.ravel(), shards)
+    scored = materialize(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        .mapInArrow(score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"), "scores")
+    shared.destroy()
+    return scored
 
 
 def score_documents(docs: DataFrame, trained_on: Column) -> DataFrame:
@@ -163,63 +224,26 @@ def score_documents(docs: DataFrame, trained_on: Column) -> DataFrame:
     the smoothed word frequency of each token; the score is the model's.
     """
     training = docs.where(trained_on)
-    counts = materialize(count_words(training), "token_counts")
-    tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    tokens = tokens or 0
-    total = tokens + 0.5 * (distinct + 1)
-    pairs = materialize(count_pairs(training, build_filter(counts), total), "pair_gains")
-    values = (counts.select("name", "n", F.log10(F.col("n") + 0.5).alias("value"), F.lit(True).alias("word"))
-              .unionByName(pairs.select("name", "n", F.col("value").cast("double"), F.lit(False).alias("word"))))
-    common = values.where(F.col("n") * FREQUENT >= tokens).select("name", "value").toArrow()
-    names = common.column("name").to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    shared = docs.sparkSession.sparkContext.broadcast((names[order], common.column("value").to_numpy()[order]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, value = shared.value
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for row, x in text_slices(batch.column(2), lower=True):
-                names, bounds = token_names(x)
-                n, n_names = len(x), len(names)
-                second = np.delete(np.arange(n_names), bounds[:-1])
-                owner = np.repeat(np.arange(n), np.diff(bounds))
-                owner = np.concatenate([owner, owner[second]])
-                names = np.concatenate([names, pair_names(names)[second]])
-                known, gain = np.zeros(len(names), bool), np.zeros(len(names))
-                if len(frequent):
-                    place = np.minimum(np.searchsorted(frequent, names), len(frequent) - 1)
-                    known = frequent[place] == names
-                    gain = np.where(known, value[place], 0.0)
-                sums = lambda v, part: np.bincount(owner[part], v[part], minlength=n)
-                words, pairs = slice(0, n_names), slice(n_names, None)
-                # A row for each document, and one for each rare word or pair in it, which waits for its value.
-                rare, own = names[~known], owner[~known]
-                _, at, times = np.unique(mix(rare ^ mix(own.astype(np.uint64))), return_index=True, return_counts=True)
-                rare, own = rare[at], own[at]
-                pad = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(len(own), kind)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([ids[row:row + n], ids[row + own]])),
-                     pa.concat_arrays([batch.column(1).slice(row, n), pa.nulls(len(own), pa.int64())]),
-                     pa.array(np.concatenate([mix(ids[row:row + n].astype(np.uint64)), rare]).view(np.int64)),
-                     pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(times.astype(np.int64))]),
-                     pad(np.diff(bounds), pa.int64()), pad(sums(known, words).astype(np.int64), pa.int64()),
-                     pad(sums(gain, words), pa.float64()), pad(sums(gain, pairs), pa.float64())],
-                    ["row", "doc_id", "name", "times", "n_tokens", "n_known", "words", "pairs"])
-
-    scored = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .mapInArrow(score, "row long, doc_id long, name long, times long, n_tokens long, n_known long, words double, pairs double"))
-    rest = values.where(F.col("n") * FREQUENT < tokens).select("name", "value", "word")
-    joined = lambda kind, v: F.coalesce(F.sum(F.when(kind, v)), F.lit(0))
-    gain = F.col("times") * F.col("value")
-    sums = (scored.join(rest, "name", "left").where("n_tokens is not null or value is not null").groupBy("row").agg(
-                F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-                (F.max("n_known") + joined(F.col("word"), F.col("times"))).alias("n_known"),
-                (F.max("words") + joined(F.col("word"), gain)).alias("words"),
-                (F.max("pairs") + joined(~F.col("word"), gain)).alias("pairs")))
-    unseen = (F.col("n_tokens") - F.col("n_known")) * float(np.log10(0.5))
-    # Every known token but the end mark has one after it, which leaves a part of its probability to pairs.
-    followed = F.greatest(F.col("n_known") - 1, F.lit(0))
-    return (sums.withColumn("base_score", F.col("words") + unseen - F.col("n_tokens") * float(np.log10(total)))
-            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
-                    (F.col("base_score") + followed * float(np.log10(1 - PAIR_WEIGHT)) + F.col("pairs")).alias("score")))
+    cells = 1 + (training.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // CELL_BYTES
+    model = materialize(count_by_cell(training, cells).groupBy("cell").applyInArrow(
+        build_cell, "cell long, n_words long, n_tokens long, words binary, counts binary, filter binary"), "model")
+    size = (F.octet_length("words") + F.octet_length("counts") + F.octet_length("filter")).alias("size")
+    sizes = {r.cell: r for r in model.select("cell", "n_words", "n_tokens", size).collect()}
+    tokens = sum(r.n_tokens for r in sizes.values())
+    total = tokens + 0.5 * (sum(r.n_words for r in sizes.values()) + 1)
+
+    parts, first, held = [], 0, 0
+    for cell in range(cells):
+        own = sizes[cell].size if cell in sizes else 0
+        if held and held + own > PART_BYTES:
+            parts.append((first, cell - 1))
+            first, held = cell, 0
+        held += own
+    parts.append((first, cells - 1))
+    scored = None
+    for first, last in parts:
+        rows = model.where(F.col("cell").between(first, last)).orderBy("cell").select("cell", "words", "counts", "filter").toArrow()
+        found = partial_scores(docs, ModelPart.load(rows, first, last, cells), total)
+        scored = found if scored is None else scored.unionByName(found)
+    return scored.groupBy("row", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]).select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -244,29 +244,51 @@ def test_scores_and_counts(docs):
         assert r.score < 0
 
 
-@pytest.mark.parametrize("frequent", [1, 1 << 17])
-def test_rare_words_and_pairs_count_in_scores(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("part_bytes", [1, 1 << 26])
+def test_scores_equal_those_from_exact_counts(spark, monkeypatch, part_bytes):
     import math
     from collections import Counter
 
-    monkeypatch.setattr(ngram_scoring, "FREQUENT", frequent)
-    texts = ["a b c", "b c a b c", "d", "a d b c e"]
-    tokens = [[*t.split(), None] for t in texts]
-    trained = tokens[::2] + tokens[1:2]
+    monkeypatch.setattr(ngram_scoring, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(ngram_scoring, "CELL_BYTES", 20)
+    # More bits leave no pair that is found by mistake; counts up to 4 are not rounded.
+    monkeypatch.setattr(ngram_scoring, "BITS_PER_ENTRY", 400)
+    texts = ["a b c", "b c a b c", "d", "a d b c e", "", "A b f"]
+    tokens = [[*t.lower().split(), None] for t in texts]
+    trained = tokens[:3]
     counts = Counter(t for own in trained for t in own)
-    pairs = Counter(p for own in trained for p in zip(own, own[1:]))
+    pairs = Counter(p for own in trained for p in zip([None, *own], own))
     total = sum(counts.values()) + 0.5 * (len(counts) + 1)
 
     def probability(before, token):
-        weight = 0.2 if counts[before] and before else 0
-        return weight * pairs[before, token] / max(counts[before], 1) + (1 - weight) * (counts[token] + 0.5) / total
+        alone = (counts[token] + 0.5) / total
+        return (pairs[before, token] + ngram_scoring.PRIOR * alone) / (counts[before] + ngram_scoring.PRIOR)
 
-    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert sum(probability("b", t) for t in [*counts, "unseen"]) == pytest.approx(1)
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA).coalesce(1)
     got = {r.doc_id: r.score for r in ngram_scoring.score_documents(docs, F.col("doc_id") < 3).collect()}
-    assert got == {i: pytest.approx(sum(math.log10(probability(b, t)) for b, t in zip([None, *own], own)), rel=1e-5)
+    assert got == {i: pytest.approx(sum(math.log10(probability(b, t)) for b, t in zip([None, *own], own)), rel=1e-9)
                    for i, own in enumerate(tokens)}
 
 
+def test_pair_counts_are_rounded_down_and_rarely_found_by_mistake():
+    import numpy as np
+    import pyarrow as pa
+
+    pairs = np.arange(1, 20_001, dtype=np.uint32)
+    counts = np.where(pairs % 10 == 0, pairs, 1).astype(np.uint32)
+    packed = {"words": [ngram_scoring.END.tobytes()], "word_counts": [np.uint32(7).tobytes()], "pairs": [pairs.tobytes()],
+              "pair_counts": [counts.tobytes()]}
+    cell = ngram_scoring.build_cell((pa.scalar(0),), pa.table(packed))
+    part = ngram_scoring.ModelPart.load(cell, 0, 0, 1)
+    ends = np.full(20_000, ngram_scoring.END)
+    found = part.pair_counts(ends, pairs)
+    # A level found by mistake on top of the true one makes few counts too large.
+    assert (found >= counts / ngram_scoring.STEP).all() and (found > counts).mean() < 0.03
+    assert (part.pair_counts(ends, pairs + np.uint32(50_000)) > 0).mean() < 0.03
+    assert set(part.word_counts(ends)) == {7}
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_empty_tables(spark, name):
     rows = [(None, None, None, None, None), (None, "a b c", None, None, None), (5, "same words here", "en", "s", 1)] + [
