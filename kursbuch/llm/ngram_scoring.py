@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from kursbuch.llm.text import Texts, mix, text_slices
 from kursbuch.storage import materialize
 
-PRIOR = 300.0
+PRIOR = 500.0
 STEP = 2 ** 0.5
 BITS_PER_ENTRY, PROBES = 10, 6
 CELL_BYTES = 1 << 22  # text that one cell stands for
@@ -72,12 +72,10 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64) + 1
 
 
-def _probes(pairs: np.ndarray, level: int | np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """The places, below ``bits``, at which a filter marks a pair at a level."""
+def _entries(pairs: np.ndarray, level: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and step of the probes for pairs at a level, both still to be taken modulo the filter's bits."""
     entry = mix(pairs.astype(np.uint64) * _U(0x9E3779B1) + np.asarray(level, np.uint64))
-    step = (entry >> _U(32)) | _U(1)
-    for i in range(PROBES):
-        yield (entry + _U(i) * step) % bits.astype(np.uint64)
+    return entry, (entry >> _U(32)) | _U(1)
 
 
 def _summed(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +132,10 @@ def build_cell(key: tuple, rows: pa.Table) -> pa.Table:
     entries = np.repeat(pairs, level)
     nth = np.arange(len(entries)) - np.repeat(np.cumsum(level) - level, level) + 1
     marks = np.zeros(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, np.uint8)
-    for place in _probes(entries, nth, np.array([len(marks)])):
-        marks[place] = 1
+    place, step = _entries(entries, nth)
+    for _ in range(PROBES):
+        marks[place % _U(max(len(marks), 1))] = 1
+        place += step
     return pa.table({"cell": [key[0].as_py()], "n_words": [len(words)], "n_tokens": [int(counts.sum())],
                      "words": [words.tobytes()], "counts": [counts.tobytes()], "filter": [np.packbits(marks, bitorder="little").tobytes()]})
 
@@ -173,18 +173,21 @@ class ModelPart:
 
     def pair_counts(self, names: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The least count of the highest level at which the filter of a token's cell holds its pair; 0 for none."""
+        _, first, back = np.unique(mix(names) + pairs, return_index=True, return_inverse=True)
+        names, pairs = names[first], pairs[first]
         own = cell_of(names, self.cells).astype(np.int64) - self.first
-        start, bits = self.starts[own], self.starts[own + 1] - self.starts[own]
+        start, bits = self.starts[own], (self.starts[own + 1] - self.starts[own]).astype(np.uint64)
         found = np.zeros(len(names), np.int64)
         left, level = np.flatnonzero(bits), 1
         while len(left):
-            held = np.ones(len(left), bool)
-            for place in _probes(pairs[left], level, bits[left]):
-                at = start[left] + place.astype(np.int64)
-                held &= (self.filters[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            left = left[held]
+            place, step = _entries(pairs[left], level)
+            for _ in range(PROBES):
+                at = start[left] + (place % bits[left]).astype(np.int64)
+                held = (self.filters[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                left, place, step = left[held], place[held] + step[held], step[held]
             found[left] = level
             level += 1
+        found = found[back]
         return np.where(found > 0, np.ceil(STEP ** (found - 1) - 1e-9), 0)
 
 
