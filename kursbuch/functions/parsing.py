@@ -13,8 +13,8 @@ DECIMAL_VALUE_PATTERN = r"^-?[0-9]+([.,][0-9]+)?\z"
 
 
 def canonical_ticker(c: Column | str) -> Column:
-    """Instrument code as stored: upper case, no surrounding spaces."""
-    return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+    """Instrument code as stored: upper case, no surrounding white space."""
+    return F.upper(F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\v\f\r")))
 
 
 def is_month_period(s: Column) -> Column:

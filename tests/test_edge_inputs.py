@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from kursbuch.functions.parsing import canonical_ticker
 from kursbuch.operators import calendar, rates, risk, rolling
 from kursbuch.operators.backtest import backtest_from_months
 from kursbuch.sources.price_csv import read_price_csv_folder
@@ -19,6 +20,11 @@ def test_turnover_is_zero_after_a_total_loss(spark):
     assert [r.turnover for r in backtest_from_months(months).orderBy("dt").collect()] == [0.0, 0.0, 0.0]
 
 
+def test_white_space_of_any_kind_around_a_ticker_is_removed(spark):
+    rows = spark.createDataFrame([("\tabc.x \r\n",), ("A B",), (None,)], "t string").select(canonical_ticker("t")).collect()
+    assert [r[0] for r in rows] == ["ABC.X", "A B", None]
+
+
 def test_price_columns_are_found_in_wide_files_and_alias_by_alias(spark, scratch):
     head = ",".join([f"x{i}" for i in range(17)] + ["dt", "Date", "Ticker", "Close_EUR"])
     row = ",".join(["0"] * 17 + ["2020-01-01", "2024-01-02", "A", "5.5"])
