@@ -38,27 +38,42 @@ NOTICES = {
            "that the following conditions are met",
     "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
            "General Public License as published by the Free Software Foundation",
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            "Affero General Public License as published by the Free Software Foundation",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+            "Lesser General Public License as published by the Free Software Foundation",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
              "MPL was not distributed with this file, You can obtain one at",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
 }
 
+# Creative Commons notices differ by these words and by the version.
+COMMONS = {"cc-by": "Attribution", "cc-by-sa": "Attribution-ShareAlike", "cc-by-nd": "Attribution-NoDerivatives",
+           "cc-by-nc": "Attribution-NonCommercial", "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+           "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+COMMONS_NOTICES = [(label, f"This work is licensed under a Creative Commons {terms} {version} License")
+                   for label, terms in COMMONS.items() for version in ("4.0 International", "3.0 Unported")]
+
 
 def template_grams(notices: DataFrame, phrases: DataFrame, size: int = GRAM) -> DataFrame:
-    """The distinct sequences to look for, each with the places (label, at, grams) it has in notices and phrases.
+    """The distinct sequences to look for, each with the places (notice, at, grams) it has in notices and phrases.
 
-    Both tables have the columns label and text. A phrase is one sequence with ``grams`` 0.
+    Both tables have the columns label and text. A phrase is one sequence with ``grams`` 0. Where a third of a notice or
+    more also stands in those of other labels, the rest sets it apart: ``needed`` counts these grams and ``apart`` marks them.
     """
-    words = notices.select("label", normalised_words("text").alias("words")).where(F.size("words") >= size)
+    words = notices.select(F.xxhash64("label", "text").alias("notice"), "label", normalised_words("text").alias("words")).where(
+        F.size("words") >= size)
     grams = words.select(
-        "label", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
-                                          lambda i: F.slice("words", i, size))).alias("template_at", "sequence"),
+        "notice", "label", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1),
+                                                    lambda i: F.slice("words", i, size))).alias("template_at", "sequence"),
         (F.size("words") - size + 1).alias("grams"))
-    whole = phrases.select("label", F.lit(0).alias("template_at"), normalised_words("text").alias("sequence"),
-                           F.lit(0).alias("grams")).where(F.size("sequence") > 0)
-    return grams.unionByName(whole)
+    labels = grams.groupBy("sequence").agg((F.count_distinct("label") == 1).alias("apart"))
+    own = F.count_if("apart").over(Window.partitionBy("notice"))
+    grams = (grams.join(labels, "sequence").withColumn("needed", F.when(3 * own <= 2 * F.col("grams"), own).otherwise(0))
+             .withColumn("apart", F.col("apart") & (F.col("needed") > 0)))
+    whole = phrases.select(F.lit(0).cast("long").alias("notice"), "label", F.lit(0).alias("template_at"),
+                           normalised_words("text").alias("sequence"), F.lit(0).alias("grams"), F.lit(0).cast("long").alias("needed"),
+                           F.lit(False).alias("apart")).where(F.size("sequence") > 0)
+    return grams.select(whole.columns).unionByName(whole)
 
 
 def labelled_texts(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
@@ -68,18 +83,25 @@ def labelled_texts(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFra
 
 
 def notice_spans(matches: DataFrame, slack: int = 6, min_share: float = 0.6) -> DataFrame:
-    """Verified notices: row, label, start, end (words) and the share of the notice's grams in the span."""
-    votes = (matches.where("grams > 0").groupBy("row", "label", "grams", (F.col("at") - F.col("template_at")).alias("diagonal"))
-             .agg(F.collect_set("template_at").alias("found"), F.min("at").alias("start"), F.max("at").alias("end")))
-    of_label = Window.partitionBy("row", "label", "grams").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(of_label) > slack, F.lit(True))
-    return (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(of_label))
-            .groupBy("row", "label", "grams", "span")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
-                 F.min("start").alias("start"), (F.max("end") + GRAM).alias("end"))
+    """Verified notices: row, label, start, end (words) and the share of the notice's grams in the span.
+
+    A span without one of the grams that set its notice apart quotes another notice, perhaps an unknown one.
+    """
+    notice = ["row", "notice", "label", "grams", "needed"]
+    votes = (matches.where("grams > 0").groupBy(*notice, (F.col("at") - F.col("template_at")).alias("diagonal"))
+             .agg(F.collect_set("template_at").alias("found"), F.collect_set(F.when(F.col("apart"), F.col("template_at"))).alias("apart"),
+                  F.min("at").alias("start"), F.max("at").alias("end")))
+    of_notice = Window.partitionBy("row", "notice").orderBy("diagonal")
+    begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(of_notice) > slack, F.lit(True))
+    distinct = lambda places: F.size(F.array_distinct(F.flatten(F.collect_list(places))))
+    return (votes.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(of_notice))
+            .groupBy(*notice, "span")
+            .agg(distinct("found").alias("found"), distinct("apart").alias("apart"), F.min("start").alias("start"),
+                 (F.max("end") + GRAM).alias("end"))
             .withColumn("share", F.col("found") / F.col("grams"))
-            .where((F.col("share") >= min_share) & (F.col("end") - F.col("start") <= 2 * (F.col("grams") + GRAM)))
-            .drop("grams", "span", "found"))
+            .where((F.col("share") >= min_share) & (F.col("apart") >= F.col("needed"))
+                   & (F.col("end") - F.col("start") <= 2 * (F.col("grams") + GRAM)))
+            .select("row", "label", "start", "end", "share"))
 
 
 def best_spans(spans: DataFrame) -> DataFrame:
@@ -95,7 +117,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, phrases: Da
     The score is 1 where a phrase stands, else the best share of a notice.
     """
     spark = docs.sparkSession
-    notices = notices or labelled_texts(spark, list(NOTICES.items()))
+    notices = notices or labelled_texts(spark, [*NOTICES.items(), *COMMONS_NOTICES])
     phrases = phrases or labelled_texts(spark, [(label, text) for text, label in PHRASES.items()])
     matches = find_sequences(docs, normalised_words("text"), template_grams(notices, phrases), GRAM)
     phrase = F.col("grams") == 0
@@ -104,7 +126,7 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, phrases: Da
         F.count_if(phrase).alias("n_base"), F.min(F.when(phrase, F.col("at"))).cast("long").alias("first_word"),
         F.max(F.when(phrase, F.col("at"))).cast("long").alias("last_word"),
         F.collect_set(F.when(phrase, F.col("label"))).alias("base"),
-        F.collect_list(F.when(F.col("grams") > 0, F.struct("label", "grams", "template_at", "at"))).alias("votes")),
+        F.collect_list(F.when(F.col("grams") > 0, F.struct("notice", "label", "grams", "needed", "apart", "template_at", "at"))).alias("votes")),
         "license_matches")
     voted = texts.where(F.size("votes") > 0).select("row", F.inline("votes"))
     spans = best_spans(notice_spans(voted))

@@ -6,14 +6,14 @@ near the limit get an exact distinct count. Spread lines are cut from every
 document that has other lines too. One made of such lines alone stays as it is:
 that is a copy of a whole document, which is for document dedup to settle.
 
-Lines are compared without spaces at their ends; blank lines are never
+Lines are compared without white space at their ends; blank lines are never
 boilerplate. A null site counts as one site of its own. Null texts stay null.
 Repeated rows lose the same lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kursbuch.storage import materialize
@@ -21,15 +21,20 @@ from kursbuch.storage import materialize
 ROW_KEY = ["key_a", "key_b"]
 
 
+def stripped(line: Column | str) -> Column:
+    return F.btrim(line, F.lit(" \t\n\v\f\r"))
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add two hashes that tell rows of different id or text apart, also where ids are null or repeated."""
-    return docs.withColumns({"key_a": F.xxhash64("doc_id", "text"), "key_b": F.xxhash64("text", F.length("text"), "doc_id")})
+    """Each row as ``doc``, with two hashes that tell rows of different id or text apart, also where ids are null or repeated."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key_a"),
+                       F.xxhash64("text", F.length("text"), "doc_id").alias("key_b"))
 
 
 def line_rows(keyed: DataFrame, site: str) -> DataFrame:
     """A row per line that isn't blank: row key, site hash, place and name (hash) of the line."""
-    lines = keyed.select(*ROW_KEY, F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return (lines.withColumn("line", F.trim("line")).where("line != ''")
+    lines = keyed.select(*ROW_KEY, F.xxhash64(F.col("doc")[site]).alias("site"), F.posexplode(F.split("doc.text", "\n")).alias("at", "line"))
+    return (lines.withColumn("line", stripped("line")).where("line != ''")
             .select(*ROW_KEY, "site", "at", F.xxhash64("line").alias("name")))
 
 
@@ -47,18 +52,17 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
-    """``docs`` with boilerplate lines cut from ``text``, plus ``n_lines`` and ``n_removed``."""
+    """``docs`` with boilerplate lines cut from ``text``, plus ``n_lines`` and ``n_removed``, which replace columns of that name."""
     keyed = with_row_key(docs)
     lines = line_rows(keyed, site)
     cuts = (lines.join(spread_lines(lines, min_sites), "name", "left_semi")
             .groupBy(*ROW_KEY).agg(F.collect_set("at").alias("cut")))
-    parts = F.split("text", "\n")
-    written = F.size(F.filter(parts, lambda line: F.trim(line) != ""))
+    parts = F.split("doc.text", "\n")
+    written = F.size(F.filter(parts, lambda line: stripped(line) != ""))
     cut = F.col("cut").isNotNull() & (F.size("cut") < written)
     places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("cut"))
     kept = F.array_join(F.transform(places, lambda at: F.get(parts, at)), "\n")
-    return (keyed.join(cuts, ROW_KEY, "left")
-            .withColumns({"n_lines": F.coalesce(F.size(parts), F.lit(0)),
-                          "n_removed": F.when(cut, F.size("cut")).otherwise(0),
-                          "text": F.when(cut, kept).otherwise(F.col("text"))})
-            .select(*docs.columns, "n_lines", "n_removed"))
+    others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return keyed.join(cuts, ROW_KEY, "left").select(
+        *[F.when(cut, kept).otherwise(F.col("doc.text")).alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in others],
+        F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.when(cut, F.size("cut")).otherwise(0).alias("n_removed"))

@@ -15,7 +15,7 @@ entered q times, each time with another number, and read by probing level after
 level until one is missing. Every word and every pair of the training texts is
 counted and held.
 
-Cells travel with the tasks, at most PART_BYTES of them at a time. A larger
+Cells travel with the tasks, at most ``part_bytes`` of them at a time. A larger
 model is sent in several parts, with one pass over the texts for each; a pass
 adds up what its cells know of each text. So memory is bounded, and the work
 grows with the number of parts: give workers with more memory larger parts.
@@ -220,7 +220,7 @@ def partial_scores(docs: DataFrame, part: ModelPart, total: float) -> DataFrame:
     return scored
 
 
-def score_documents(docs: DataFrame, trained_on: Column) -> DataFrame:
+def score_documents(docs: DataFrame, trained_on: Column, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per document: n_tokens, n_known, train_tokens, base_score and score.
 
     ``trained_on`` says which rows the counts are taken from. The base score is
@@ -238,7 +238,7 @@ def score_documents(docs: DataFrame, trained_on: Column) -> DataFrame:
     parts, first, held = [], 0, 0
     for cell in range(cells):
         own = sizes[cell].size if cell in sizes else 0
-        if held and held + own > PART_BYTES:
+        if held and held + own > part_bytes:
             parts.append((first, cell - 1))
             first, held = cell, 0
         held += own

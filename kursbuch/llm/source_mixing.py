@@ -1,7 +1,7 @@
 """Mix sources to target weights by a low-discrepancy schedule.
 
 Each source's documents are shuffled by hash and laid end to end; that line of
-words is cut into blocks of equal length. The points of a golden-ratio sequence,
+words is cut into blocks of ``block_words`` words, whatever its length. The points of a golden-ratio sequence,
 read against the sources' cumulative shares, say which source each slot of the
 mix takes its next block from, so every stretch of the mix has nearly the target
 shares. A source whose target exceeds its size is read again from its start.
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kursbuch.llm.word_scan import split_words
+from kursbuch.operators.ordering import number_rows
 from kursbuch.storage import materialize
 
 GOLDEN_STEP = 0.6180339887498949
@@ -65,18 +66,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_percent: in
 
 def block_schedule(sources: DataFrame, slots: int, block_words: int) -> DataFrame:
     """The slot of the mix that takes each block (source_no, block)."""
+    sources = sources.withColumn("blocks", F.expr(f"(take + {block_words - 1}) div {block_words}")).where("blocks > 0")
     cells = sources.where("high > low").select(
         "source_no", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * SHARE_CELLS), F.floor(F.col("high") * SHARE_CELLS))).alias("cell"))
     points = (sources.sparkSession.range(slots).withColumnRenamed("id", "slot")
               .withColumn("point", F.pmod((F.col("slot") + 0.5) * GOLDEN_STEP, F.lit(1.0)))
               .withColumn("cell", F.floor(F.col("point") * SHARE_CELLS)))
-    turns = (points.join(cells, "cell").where("low <= point and point < high")
-             .select("source_no", "slot", (F.row_number().over(
-                 Window.partitionBy("source_no").orderBy("slot")) - 1).cast("long").alias("block")))
-    blocks = sources.where("take > 0").select(
-        "source_no", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(take - 1) div {block_words}"))).alias("block"))
-    # Blocks that the sequence hasn't reached by its end follow after it.
-    return blocks.join(turns, ["source_no", "block"], "left").withColumn("slot", F.coalesce("slot", slots + F.col("block")))
+    turns = number_rows(points.join(cells, "cell").where("low <= point and point < high").select("source_no", "slot"),
+                        ["slot"], within=["source_no"], name="turn")
+    reached = turns.groupBy("source_no").agg(F.max("turn").alias("reached"))
+    # The few blocks that the sequence hasn't reached by its end follow after it.
+    late = (sources.join(reached, "source_no", "left").withColumn("reached", F.coalesce("reached", F.lit(0))).where("reached < blocks")
+            .select("source_no", F.explode(F.sequence("reached", F.col("blocks") - 1)).alias("block")))
+    return (turns.join(sources.select("source_no", "blocks"), "source_no").where("turn <= blocks")
+            .select("source_no", (F.col("turn") - 1).alias("block"), "slot")
+            .unionByName(late.withColumn("slot", slots + F.col("block"))))
 
 
 def placed_documents(sizes: DataFrame, sources: DataFrame) -> DataFrame:
@@ -92,14 +96,14 @@ def placed_documents(sizes: DataFrame, sources: DataFrame) -> DataFrame:
             .withColumn("start", F.col("part_start") + F.sum("size").over(within) - F.col("size")))
 
 
-def cut_pieces(sizes: DataFrame, sources: DataFrame, max_repeat: int, slots: int) -> DataFrame:
+def cut_pieces(sizes: DataFrame, sources: DataFrame, max_repeat: int, block_words: int) -> DataFrame:
     """The pieces that the mix takes from each document, with their texts.
 
     Columns: row, slot, slot_word (words before the piece in its slot), doc_id,
     source, first_word (from 0), n_words and text.
     """
     total = sources.agg(F.sum("take")).first()[0] or 0
-    block_words = max(1, -(-total // slots))
+    slots = -(-total // block_words)
     reads = F.transform(F.sequence(F.lit(0), F.lit(max_repeat - 1)), lambda again: F.struct(
         (F.col("start") + again * F.col("source_size")).alias("begin"),
         F.least(F.col("start") + F.col("size") + again * F.col("source_size"), F.col("take")).alias("end")))
@@ -123,15 +127,15 @@ def cut_pieces(sizes: DataFrame, sources: DataFrame, max_repeat: int, slots: int
 
 
 def mix_sources(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), total_percent: int = 150,
-                max_repeat: int = 2, slots: int = 50_000) -> DataFrame:
+                max_repeat: int = 2, block_words: int = 4096) -> DataFrame:
     """The mix, one row per piece: slot, slot_word, doc_id, source, first_word, n_words and text."""
     sizes = materialize(document_sizes(docs), "document_sizes")
     sources = materialize(source_targets(sizes, weights, total_percent, max_repeat), "source_targets")
-    return cut_pieces(sizes, sources, max_repeat, slots).drop("row")
+    return cut_pieces(sizes, sources, max_repeat, block_words).drop("row")
 
 
 def document_shares(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), total_percent: int = 150,
-                    max_repeat: int = 2, slots: int = 50_000) -> DataFrame:
+                    max_repeat: int = 2, block_words: int = 4096) -> DataFrame:
     """What the mix takes from each document, one row for each.
 
     Columns: doc_id, source, size, source_size, target of its source, words
@@ -139,7 +143,7 @@ def document_shares(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), to
     """
     sizes = materialize(document_sizes(docs), "document_sizes")
     sources = materialize(source_targets(sizes, weights, total_percent, max_repeat), "source_targets")
-    taken = cut_pieces(sizes, sources, max_repeat, slots).groupBy("row").agg(
+    taken = cut_pieces(sizes, sources, max_repeat, block_words).groupBy("row").agg(
         F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"),
         F.bit_xor(F.xxhash64("slot", "slot_word", "first_word", "text")).alias("pieces_hash"))
     return (sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])

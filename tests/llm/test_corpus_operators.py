@@ -131,13 +131,30 @@ def test_license_phrases_and_a_changed_notice(spark):
     assert (got[2].n_base, got[2].labels, got[3].labels, got[3].score) == (0, "bsd", "", 0.0) and 0 < got[2].score < 1
 
 
-def test_each_creative_commons_notice_has_its_own_label(spark):
-    labels = ["cc-by", "cc-by-nc", "cc-by-sa"]
-    notices = [license_scan.NOTICES[label] for label in labels]
-    rows = [(i, f"text before. {n}. Text after", None, None, None) for i, n in enumerate(notices)]
-    rows.append((3, f"{notices[0]}. {'other words ' * 9} {notices[2]}", None, None, None))
+def test_similar_notices_have_their_own_label_or_none(spark):
+    commons, gnu = license_scan.COMMONS_NOTICES, {k: license_scan.NOTICES[k] for k in ("gpl", "agpl", "lgpl")}
+    want = [*commons, *gnu.items(), ("", commons[0][1].replace("Attribution", "Attribution-Somehow")),
+            ("", gnu["gpl"].replace("General", "Other General")), ("cc-by-nd", commons[4][1].replace("This work", "All of it")),
+            ("cc-by,cc-by-sa", f"{commons[0][1]}. {'other words ' * 9} {commons[2][1]}")]
+    rows = [(i, f"text before. {text}. Text after", None, None, None) for i, (_, text) in enumerate(want)]
     got = {r.doc_id: r.labels for r in license_scan.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == dict(enumerate([*labels, "cc-by,cc-by-sa"]))
+    assert got == {i: label for i, (label, _) in enumerate(want)}
+
+
+def test_license_phrases_equal_a_search_word_by_word(spark):
+    rng = random.Random(8)
+    pool = ["Under", "the", "MIT", "license", "apache", "version", "2", "cc", "BY", "nc", "x", "Ä"]
+    texts = [None, "", *(rng.choice([" ", "-", "\n"]).join(rng.choice(pool) for _ in range(rng.randint(1, 300))) for _ in range(40)),
+             "under the mit license, under the MIT license", "cc by nc", *(" ".join(p.split()[:-1]) for p in license_scan.PHRASES)]
+    got = {r.doc_id: r for r in license_scan.scan_licenses(
+        spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+        places = [(at, label) for phrase, label in license_scan.PHRASES.items() for at in range(len(words))
+                  if words[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places] or [None]
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == (
+            len(words), len(places), min(starts), max(starts), ",".join(sorted({label for _, label in places})))
 
 
 def test_boilerplate_goes_unless_it_is_the_document(spark):
@@ -158,6 +175,57 @@ def test_boilerplate_goes_from_documents_that_are_mostly_boilerplate(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_boilerplate_lines_equal_a_count_of_sites(spark):
+    rng = random.Random(6)
+    pool = [f"line {i}" for i in range(30)] + ["", "\t", "\r", " \r"]
+    rows = [(i, "\n".join(rng.choice([" ", "", "\t"]) + rng.choice(pool) + rng.choice(["", "\r"]) for _ in range(6)), f"s{rng.randint(0, 11)}", "x")
+            for i in range(80)] + [(80, None, "s1", "x"), (81, "", None, "x")]
+    sites = {}
+    for _, text, source, _ in rows:
+        for line in (text or "").split("\n"):
+            sites.setdefault(line.strip(" \t\r"), set()).add(source)
+    spread = {line for line, own in sites.items() if line and len(own) >= 8}
+    want = {}
+    for i, text, source, _ in rows:
+        kept = None if text is None else [line for line in text.split("\n") if line.strip(" \t\r") not in spread]
+        want[i] = text if not kept or not any(line.strip(" \t\r") for line in kept) else "\n".join(kept)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, cut string").withColumns({"key_a": F.lit(1), "doc": F.lit("d")})
+    got = line_dedup.remove_boilerplate(docs)
+    assert got.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert {r.doc_id: (r.text, r.cut, r.key_a, r.doc) for r in got.collect()} == {i: (t, "x", 1, "d") for i, t in want.items()}
+    assert spread and any(want[i] != t for i, t, *_ in rows)
+
+
+def test_targets_equal_filling_sources_one_by_one(spark):
+    rows = [(i, "w " * n, None, source, None) for i, (source, n) in enumerate(
+        [("b", 50), ("a", 3), ("a", 7), (None, 400), ("c", 900), ("d", 20), ("é", 300), ("Z", 0), ("e", 5000)])]
+    size = {}
+    for _, text, _, source, _ in rows:
+        size[source] = size.get(source, 0) + len(text.split())
+    order = sorted((s for s in size if s is not None)) + [None]
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    target, left, open_ = {}, 1.5 * sum(size.values()), set(order)
+    while open_:
+        unit = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if unit * weight[s] >= 2 * size[s]}
+        for s in full or open_:
+            target[s] = 2 * size[s] if full else unit * weight[s]
+        left -= sum(target[s] for s in full)
+        open_ = open_ - full if full else set()
+    got = source_mixing.document_shares(spark.createDataFrame(rows, SCHEMA), block_words=10).collect()
+    assert {r.source: r.target for r in got} == {s: pytest.approx(t) for s, t in target.items()}
+    for s in size:
+        assert sum(r.taken for r in got if r.source == s) == pytest.approx(target[s], abs=1)
+
+
+def test_longer_inputs_have_more_slots_of_one_length(spark):
+    rows = [(i, "w " * 1000, None, f"s{i % 3}", None) for i in range(40)]
+    for n in (4, 40):
+        mix = source_mixing.mix_sources(spark.createDataFrame(rows[:n], SCHEMA), block_words=100)
+        slots = mix.groupBy("source", "slot").agg(F.sum("n_words").alias("n")).collect()
+        assert max(r.n for r in slots) == 100 and len(slots) == pytest.approx(15 * n, abs=6)
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
     rows = source_mixing.document_shares(docs).collect()
     assert sorted(map(str, rows)) == sorted(map(str, source_mixing.document_shares(docs.repartition(2)).collect()))
@@ -170,9 +238,9 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(docs):
 
 def test_mix_holds_the_text_of_every_piece(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
-    shares = {r.doc_id: r for r in source_mixing.document_shares(docs, slots=40).collect()}
+    shares = {r.doc_id: r for r in source_mixing.document_shares(docs, block_words=250).collect()}
     pieces, reads = {}, {}
-    for r in source_mixing.mix_sources(docs, slots=40).collect():
+    for r in source_mixing.mix_sources(docs, block_words=250).collect():
         assert spaced(r.text) == spaced(texts[r.doc_id])[r.first_word:r.first_word + r.n_words]
         pieces.setdefault(r.doc_id, []).append(r)
         reads.setdefault((r.source, r.slot), []).append((r.slot_word, r.n_words))
@@ -249,7 +317,6 @@ def test_scores_equal_those_from_exact_counts(spark, monkeypatch, part_bytes):
     import math
     from collections import Counter
 
-    monkeypatch.setattr(ngram_scoring, "PART_BYTES", part_bytes)
     monkeypatch.setattr(ngram_scoring, "CELL_BYTES", 20)
     # More bits leave no pair that is found by mistake; counts up to 4 are not rounded.
     monkeypatch.setattr(ngram_scoring, "BITS_PER_ENTRY", 400)
@@ -266,7 +333,7 @@ def test_scores_equal_those_from_exact_counts(spark, monkeypatch, part_bytes):
 
     assert sum(probability("b", t) for t in [*counts, "unseen"]) == pytest.approx(1)
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA).coalesce(1)
-    got = {r.doc_id: r.score for r in ngram_scoring.score_documents(docs, F.col("doc_id") < 3).collect()}
+    got = {r.doc_id: r.score for r in ngram_scoring.score_documents(docs, F.col("doc_id") < 3, part_bytes).collect()}
     assert got == {i: pytest.approx(sum(math.log10(probability(b, t)) for b, t in zip([None, *own], own)), rel=1e-9)
                    for i, own in enumerate(tokens)}
 
