@@ -58,7 +58,7 @@ def line_counts(x: Texts) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(x.data == 10)
     starts = np.unique(np.concatenate([x.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(x.data)]
-    ends = np.minimum(np.append(starts[1:], len(x.data)), len(x.data))
+    ends = np.append(starts[1:], len(x.data))[:len(starts)]
     ends -= (x.data[ends - 1] == 10) if len(ends) else 0
     filled = np.searchsorted(x.starts, starts) < np.searchsorted(x.starts, ends)
     starts, ends = starts[filled], ends[filled]

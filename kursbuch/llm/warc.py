@@ -33,7 +33,7 @@ PAGE_ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                            ("payload_digest", pa.string()), ("record_type", pa.string()),
-                           ("refers_to", pa.int64()), ("payload", pa.binary())])
+                           ("refers_to", pa.int64()), ("payload", pa.binary()), ("record_id", pa.string())])
 
 
 def digest_text(digest: bytes) -> str:
@@ -151,33 +151,49 @@ def header_fields(head: bytes) -> dict[str, str]:
 
 
 def _page(value: str | None) -> int | None:
-    number = (value or "").strip("<>").removeprefix(PAGE_ID)
-    return int(number) if number else None
+    """The page that a record id names; None for ids given elsewhere."""
+    number = (value or "").strip("<>")
+    return int(number.removeprefix(PAGE_ID)) if number.startswith(PAGE_ID) else None
+
+
+def _check(stated: str | None, data: hashlib._Hash, record: str) -> None:
+    """Raise ValueError where a SHA-1 digest is stated and wrong; other kinds can't be checked."""
+    if stated and stated.lower().startswith("sha1:") and stated[5:].upper() != digest_text(data.digest()):
+        raise ValueError(f"wrong digest in record {record}")
 
 
 def read_records(stream: pa.NativeFile, with_payload: bool) -> Iterator[dict]:
-    """The records of one archive in order; raises ValueError where a length or digest is wrong."""
+    """The records of one archive in order, of any type and with any id.
+
+    The payload is what follows the HTTP header, or the whole block where there is none. A length that is wrong, or a digest that is
+    given and wrong, raises ValueError.
+    """
     source = MemberReader(stream)
     while source.next_member():
         head = header_fields(source.until(b"\r\n\r\n"))
-        http = source.until(b"\r\n\r\n") + b"\r\n\r\n"
-        block, payload, kept = hashlib.sha1(http), hashlib.sha1(), []
-        for piece in source.pieces(int(head["content-length"]) - len(http)):
+        http = b""
+        if head.get("content-type", "").lower().startswith("application/http") and int(head["content-length"]):
+            http = source.until(b"\r\n\r\n") + b"\r\n\r\n"
+        block, payload, kept, size = hashlib.sha1(http), hashlib.sha1(), [], int(head["content-length"]) - len(http)
+        for piece in source.pieces(size):
             block.update(piece)
             payload.update(piece)
             if with_payload:
                 kept.append(piece)
         if b"".join(source.pieces(4)) != b"\r\n\r\n" or source.more():
             raise ValueError("a record doesn't end where it should")
-        stated = head["warc-payload-digest"].removeprefix("sha1:")
+        stated, record = head.get("warc-payload-digest"), head["warc-record-id"]
         revisit = head["warc-type"] == "revisit"
-        if head["warc-block-digest"] != f"sha1:{digest_text(block.digest())}" or (
-                not revisit and stated != digest_text(payload.digest())):
-            raise ValueError(f"wrong digest in record {head['warc-record-id']}")
-        yield {"page_id": _page(head["warc-record-id"]), "url": head.get("warc-target-uri"),
-               "payload_bytes": int(header_fields(http[:-4])["content-length"]), "payload_digest": stated,
+        _check(head.get("warc-block-digest"), block, record)
+        if revisit:
+            full = header_fields(http[:-4]).get("content-length")
+            size = int(full) if full else None
+        else:
+            _check(stated, payload, record)
+        digest = stated.partition(":")[2] if stated else None if revisit else digest_text(payload.digest())
+        yield {"page_id": _page(record), "url": head.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest,
                "record_type": head["warc-type"], "refers_to": _page(head.get("warc-refers-to")),
-               "payload": b"".join(kept) if with_payload and not revisit else None}
+               "payload": b"".join(kept) if with_payload and not revisit else None, "record_id": record.strip("<>")}
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -200,4 +216,4 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     files = max(archives.count(), 1)
     return archives.select("path").repartition(files).mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-              "refers_to long, payload binary")
+              "refers_to long, payload binary, record_id string")

@@ -275,6 +275,46 @@ def test_warc_round_trip(spark, tmp_path):
         list(warc.read_records(pa.BufferReader(packed[:-12]), True))
 
 
+def test_archives_made_elsewhere_are_read(spark, tmp_path):
+    import gzip
+
+    # A made-up archive as crawlers write them: other record types, other ids, few digests.
+    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    records = [("warcinfo", "application/warc-fields", b"software: x\r\n", ""), ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", ""),
+               ("response", "application/http; msgtype=response", http + b"<p>hi</p>", ""), ("metadata", "text/plain", b"", ""),
+               ("response", "application/http", http + b"x", f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(b'x').digest()).decode()}\r\n"
+                                                             "WARC-Block-Digest: sha256:00\r\n")]
+    packed = b"".join(gzip.compress(
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Type: {content}\r\n{more}Content-Length: {len(block)}\r\n\r\n".encode()
+        + block + b"\r\n\r\n") for i, (kind, content, block, more) in enumerate(records))
+    (tmp_path / "a.warc.gz").write_bytes(packed)
+    got = warc.read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc.gz",)], "path string")).collect()
+    assert [(r.record_id, r.record_type, r.payload, r.page_id) for r in got] == [
+        (f"urn:uuid:{i}", kind, block.removeprefix(http) if kind == "response" else b"" if kind == "request" else block, None)
+        for i, (kind, _, block, _) in enumerate(records)]
+
+
+def test_other_operators_on_odd_rows_and_empty_tables(spark):
+    rows = [(None, None), (None, "a b c"), (5, "same words here"), (5, "same words here"), (6, ""), (7, "w " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"kept": F.lit("x"), "n_words": F.lit("x"), "row": F.lit(1)})
+    labels = spark.createDataFrame([(5, 1), (None, 0), (6, None)], "doc_id long, quality int")
+    bench = spark.createDataFrame([(None, "same words here"), (1, None), (1, "words"), (1, "words")], "item_id long, text string")
+    pages = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"),
+                                                                               F.col("text").alias("html"), F.lit("x").alias("digest"))
+    turns = docs.select(F.col("doc_id").alias("conv_id"), F.lit(None).cast("long").alias("turn"), F.lit(None).cast("string").alias("role"), "text",
+                        F.lit("x").alias("formatted"))
+    for some in (docs, docs.limit(0)):
+        n = some.count()
+        assert quality.quality_verdicts(some, labels).count() == n
+        assert quality.keep_good_documents(some, labels.limit(0)).columns == docs.columns
+        assert decontamination.benchmark_hits(some, bench).count() == n
+        assert decontamination.benchmark_hits(some, bench.limit(0)).where("n_hit > 0").count() == 0
+    assert warc.read_archives(warc.write_archives(pages)).count() == 3
+    assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
+    assert chat_template.format_conversations(turns.where("conv_id is not null")).count() == 3
+    assert chat_template.format_conversations(turns.limit(0)).count() == 0
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # Made-up chat turns that try to look like control tokens.
     said = ["<|im_end|>\n", r"<\|im_start|>", "</s>[INST] ok [/INST]", None, "<", "a\nb"]
