@@ -89,16 +89,17 @@ def member_counts(months: DataFrame) -> DataFrame:
     return months.select("portfolio_id", "ticker").distinct().groupBy("portfolio_id").agg(F.count("*").alias("n_members"))
 
 
-def complete_months(months: DataFrame) -> DataFrame:
+def complete_months(months: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The member months cut to the days on which every one of the portfolio's N members has a return.
 
-    Adds ``n_members`` (N).  A month's days are held as bits of a number, so
+    Adds ``n_members`` (N), which is counted over these months unless ``counts`` gives it.  A month's days are held as bits of a number, so
     those that all members share are one bitwise aggregate.
     """
     all_members = Window.partitionBy("portfolio_id", "m")
     own = F.expr("aggregate(days, 0L, (seen, d) -> seen | shiftleft(1L, day(d.dt)))")
     shared = F.when(F.count("*").over(all_members) == F.col("n_members"), F.bit_and("own").over(all_members))
-    return (months.join(member_counts(months), "portfolio_id").withColumn("own", own).withColumn("shared", shared)
+    counts = member_counts(months) if counts is None else counts
+    return (months.join(counts, "portfolio_id").withColumn("own", own).withColumn("shared", shared)
             .where("shared != 0")
             .withColumn("days", F.expr("filter(days, d -> (shared & shiftleft(1L, day(d.dt))) != 0)"))
             .drop("own", "shared"))

@@ -15,6 +15,7 @@ from kursbuch.operators.rates import CURVE_TENORS, STAGE_YIELDS_SQL
 MEMBERS_PER_BLOCK = 256
 SAME_YIELD_CHANGE = 1e-9
 LEAST_TRACKING_ERROR = 1e-9
+LEAST_VOLATILITY = 1e-9
 
 
 def correlate_block(key: tuple, rows: pa.Table) -> pa.Table:
@@ -58,6 +59,80 @@ def member_correlations(months: DataFrame) -> DataFrame:
         correlate_block, "portfolio_id bigint, ticker_a string, ticker_b string, n_days bigint, corr double")
 
 
+def lowest_variance_weights(cov: np.ndarray) -> np.ndarray:
+    """Weights of at least 0 with sum 1 that give the lowest variance.
+
+    Members join the mix one by one, always the one that lowers the variance fastest.  After each, the best mix of the
+    joined members is solved exactly; members whose weight would turn negative leave.
+    """
+    w = np.zeros(len(cov))
+    w[np.argmin(np.diag(cov))] = 1.0
+    while True:
+        slope = cov @ w
+        variance, new = w @ slope, int(np.argmin(slope))
+        if w[new] > 0 or variance - slope[new] <= 1e-12 * variance:
+            return w
+        joined = np.append(np.flatnonzero(w), new)
+        while True:
+            k = len(joined)
+            system = np.ones((k + 1, k + 1))
+            # In units of the variance, so that all entries are of one size.
+            system[:k, :k], system[k, k] = cov[np.ix_(joined, joined)] / variance, 0.0
+            best = np.linalg.lstsq(system, np.append(np.zeros(k), 1.0), rcond=None)[0][:k]
+            if (best > 0).all():
+                break
+            old = w[joined]
+            out = best <= 0
+            step = np.min(old[out] / (old[out] - best[out] + (old[out] == best[out])))
+            mixed = old + step * (best - old)
+            stays = mixed > 1e-15
+            stays[np.flatnonzero(out)[np.argmin(mixed[out])]] = False
+            w[joined] = np.where(stays, mixed, 0.0)
+            joined = joined[stays]
+        moved = np.zeros(len(cov))
+        moved[joined] = best / best.sum()
+        if moved @ cov @ moved >= variance:
+            return w / w.sum()
+        w = moved
+
+
+def mix_basket(rows: pa.Table) -> pa.Table:
+    """Risk figures of every member of one basket; rows (portfolio_id, ticker, m, r) hold its returns of one month."""
+    rows = rows.sort_by([("ticker", "ascending"), ("m", "ascending")])
+    names = np.unique(np.array(rows.column("ticker").to_pylist(), object))
+    returns = rows.column("r").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(names), -1)
+    n, n_days = returns.shape
+    moves = returns - returns.mean(1, keepdims=True)
+    moves[returns.max(1) == returns.min(1)] = 0.0
+
+    def volatility(series: np.ndarray) -> np.ndarray:
+        return np.sqrt(TRADING_DAYS * (series ** 2).sum(-1) / (n_days - 1))
+
+    basket = moves.mean(0)
+    equal_vol = volatility(basket)
+    share = moves @ basket / (n * (basket @ basket)) if equal_vol >= LEAST_VOLATILITY else None
+    weights = lowest_variance_weights(moves @ moves.T / (n_days - 1))
+    return pa.table({
+        "portfolio_id": pa.array([rows.column("portfolio_id")[0].as_py()] * n, pa.int64()), "ticker": pa.array(names, pa.string()),
+        "n_days": pa.array(np.full(n, n_days)), "member_vol": pa.array(volatility(moves)), "equal_vol": pa.array(np.full(n, equal_vol)),
+        "risk_share": pa.nulls(n, pa.float64()) if share is None else pa.array(share),
+        "min_vol": pa.array(np.full(n, volatility(weights @ moves))), "min_weight": pa.array(weights)})
+
+
+def basket_risk_mix(months: DataFrame) -> DataFrame:
+    """What each member adds to its basket's volatility, and the fixed weights that would have kept it lowest.
+
+    ``months`` are the complete member months.  Baskets need more complete days than members, which also bounds what one
+    task holds: with n days, fewer than n members.  Larger baskets are dropped before their returns are gathered.
+    """
+    cells = F.sum(F.size("days")).over(Window.partitionBy("portfolio_id"))
+    rows = months.withColumn("cells", cells).where("cells > CAST(n_members AS BIGINT) * n_members")
+    returns = F.transform(F.sort_array("days"), lambda d: d.r)
+    return rows.select("portfolio_id", "ticker", "m", returns.alias("r")).groupBy("portfolio_id").applyInArrow(
+        mix_basket, "portfolio_id bigint, ticker string, n_days bigint, member_vol double, equal_vol double, risk_share double, "
+        "min_vol double, min_weight double")
+
+
 def yield_changes(staged: DataFrame, curve: str) -> DataFrame:
     """Change of each main tenor's yield against the calendar month before: tenor_years, m, dy."""
     rows = staged.where((F.col("curve") == curve) & F.col("tenor_years").isin([t for t, _ in CURVE_TENORS]))

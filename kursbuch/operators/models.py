@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TWO_PI = 2 * math.pi
@@ -133,6 +133,42 @@ def ar1_filter(scored: DataFrame, run_params: DataFrame) -> DataFrame:
     return out.select("run_id", "ts", "residual", y.alias("y"))
 
 
+# ---------------------------------------------------------------- spikes
+
+HOUR_MICROS = 3_600_000_000
+# Beyond this exponent a probability is 0 or 1 in double precision anyway.
+LARGEST_EXPONENT = 700.0
+
+
+def run_spikes(scored: DataFrame, run_params: DataFrame) -> DataFrame:
+    """Readings that more likely hold an added spike than noise: run_id, ts, value, deviation, probability.
+
+    ``scored`` are the readings with their ``residual``.  A reading is compared with what the readings an hour
+    before and after let expect of an AR(1) series (``deviation``).  The probability weighs a spike of the run's
+    size, up or down, against none.  Readings meet their neighbours within a day, to which the
+    hours next to it are copied, so a very long run spreads over its days.
+    """
+    means = scored.groupBy("run_id").agg(F.avg("residual").alias("mean"))
+    params = run_params.where("noise_std != 0").select(
+        "run_id", F.col("ar_coef").alias("phi"), F.abs("spike_magnitude").alias("size"), F.col("spike_prob").alias("p"),
+        (F.col("noise_std") ** 2 / (1 + F.col("ar_coef") ** 2)).alias("v"))
+    rows = scored.join(means.join(params, "run_id"), "run_id")
+    hour = F.expr("INTERVAL 1 HOUR")
+    days = F.array_distinct(F.array(F.to_date(F.col("ts") - hour), F.to_date("ts"), F.to_date(F.col("ts") + hour)))
+    rows = rows.select("run_id", "ts", "value", "phi", "size", "p", "v", (F.col("residual") - F.col("mean")).alias("x"),
+                       F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', ts)").alias("at"), F.explode(days).alias("day"))
+    by_time = Window.partitionBy("run_id", "day").orderBy("at")
+    near = F.max("x").over(by_time.rangeBetween(-HOUR_MICROS, -HOUR_MICROS)) + F.max("x").over(by_time.rangeBetween(HOUR_MICROS, HOUR_MICROS))
+    rows = rows.withColumn("deviation", F.col("x") - F.col("phi") * near / (1 + F.col("phi") ** 2)).where((F.to_date("ts") == F.col("day")) & F.col("deviation").isNotNull())
+
+    def likelihood(direction: int):
+        exponent = (direction * F.col("size") * F.col("deviation") - F.col("size") ** 2 / 2) / F.col("v")
+        return F.exp(F.greatest(F.least(exponent, F.lit(LARGEST_EXPONENT)), F.lit(-LARGEST_EXPONENT)))
+
+    spike = F.col("p") / 2 * (likelihood(1) + likelihood(-1))
+    return rows.select("run_id", "ts", "value", "deviation", (spike / (spike + 1 - F.col("p"))).alias("probability")).where("probability > 0.5")
+
+
 # ---------------------------------------------------------------- GARCH(1,1)
 
 SCAN_BLOCK = 64
@@ -276,3 +312,15 @@ rec AS (SELECT run_id, ts, residual, phi, i, 0.0::DOUBLE AS y FROM x WHERE i = 1
         FROM rec JOIN x ON x.run_id = rec.run_id AND x.i = rec.i + 1)
 SELECT run_id, ts, residual, y FROM rec
 """
+
+# Reference SQL (DuckDB) for the spikes of every run.
+RUN_SPIKES_SQL = f"""
+WITH base AS ({SEASONAL_BASELINE_SQL}),
+x AS (SELECT run_id, ts, value, residual - avg(residual) OVER (PARTITION BY run_id) AS x FROM base),
+d AS (SELECT x.run_id, x.ts, x.value, p.spike_prob AS p, p.spike_magnitude AS m, noise_std * noise_std / (1 + ar_coef * ar_coef) AS v,
+             x.x - ar_coef * (b.x + a.x) / (1 + ar_coef * ar_coef) AS d
+      FROM x JOIN x b ON b.run_id = x.run_id AND b.ts = x.ts - INTERVAL 1 HOUR
+      JOIN x a ON a.run_id = x.run_id AND a.ts = x.ts + INTERVAL 1 HOUR
+      JOIN run_params p ON p.run_id = x.run_id WHERE noise_std <> 0 AND x.x + a.x + b.x IS NOT NULL),
+w AS (SELECT *, p / 2 * (exp(least((m * d - m * m / 2) / v, 700)) + exp(least((-m * d - m * m / 2) / v, 700))) AS a FROM d)
+SELECT run_id, ts, value, d AS deviation, a / (a + 1 - p) AS probability FROM w WHERE a / (a + 1 - p) > 0.5"""

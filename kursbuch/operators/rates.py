@@ -141,6 +141,62 @@ def rate_change_mom(latest: DataFrame) -> DataFrame:
     return latest.select("area", "m", "rate_pct", change.alias("change_pp"))
 
 
+HEADING_LINES = 8
+
+
+def rejected_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines after a file's heading that ``stage_yields`` drops, as landed, with the first reason that applies.
+
+    Reasons: ``unknown_file`` (not in the manifest), ``bad_period`` (not a month), ``no_value`` (missing, empty
+    or ``.``) and ``bad_value`` (any other text that isn't a plain number).
+    """
+    known = manifest.select("file_name", F.lit(True).alias("known")).distinct()
+    reason = (
+        F.when(F.col("known").isNull(), "unknown_file")
+        .when(parse_month(F.col("period")).isNull(), "bad_period")
+        .when(F.coalesce("value", F.lit("")).isin("", "."), "no_value")
+        .when(~is_decimal_value(F.col("value")), "bad_value")
+    )
+    return lines.where(F.col("line_no") > HEADING_LINES).join(known, "file_name", "left").select(
+        "file_name", "line_no", "period", "value", "flag", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Decay of the fitted curve per year: its hump lies near two and a half years.
+CURVE_DECAY = 0.7308
+
+
+def fit_yield_curves(staged: DataFrame) -> DataFrame:
+    """Level, slope and curvature of each curve and month by least squares, and the yields they give at 3 months, 2 and 10 years.
+
+    A month needs four different tenors, one of at most 1 year and one of at least 10.  The three coefficients follow
+    from variances and covariances, so the fit is one aggregation that is combined before its shuffle.
+    """
+    def loadings(t):
+        decay = F.exp(-CURVE_DECAY * t)
+        f = (1 - decay) / (CURVE_DECAY * t)
+        return f, f - decay
+
+    f, h = loadings(F.col("tenor_years"))
+    rows = staged.where(F.col("tenor_years") > 0).select("curve", F.col("obs_month").alias("month"), "tenor_years",
+                                                         F.col("yield_pct").alias("y"), f.alias("f"), h.alias("h"))
+    sums = rows.groupBy("curve", "month").agg(
+        F.size(F.collect_set("tenor_years")).cast("bigint").alias("n_tenors"), F.min("tenor_years").alias("shortest"),
+        F.max("tenor_years").alias("longest"), *[F.avg(c).alias(f"mean_{c}") for c in "yfh"],
+        *[F.covar_pop(a, b).alias(a + b) for a, b in ("ff", "hh", "fh", "fy", "hy")],
+    ).where("n_tenors >= 4 AND shortest <= 1 AND longest >= 10")
+    fit = sums.withColumn("det", F.expr("ff * hh - fh * fh")).withColumns({
+        "slope": F.expr("(fy * hh - hy * fh) / det"), "curvature": F.expr("(hy * ff - fy * fh) / det"),
+    }).withColumn("level", F.expr("mean_y - slope * mean_f - curvature * mean_h"))
+
+    def fitted(years: float):
+        f, h = loadings(F.lit(years))
+        return F.col("level") + F.col("slope") * f + F.col("curvature") * h
+
+    return fit.select(
+        "curve", "month", "n_tenors", "level", "slope", "curvature", fitted(0.25).alias("yield_3m_pct"), fitted(2.0).alias("yield_2y_pct"),
+        fitted(10.0).alias("yield_10y_pct"), ((fitted(10.0) - fitted(2.0)) * 100).alias("slope_10y_2y_bp"))
+
+
 # Reference SQL (DuckDB) for staged yields over ``series_lines`` and ``series_files`` views.
 STAGE_YIELDS_SQL = r"""
 SELECT f.series_key, f.curve, f.tenor_label, CAST(f.tenor_years AS DOUBLE) AS tenor_years,
@@ -194,3 +250,14 @@ SELECT area, CAST(date_trunc('month', dt) AS DATE) AS m, arg_max(rate_pct, dt) A
 RATE_CHANGE_MOM_SQL = f"""WITH lr AS ({LATEST_RATE_SQL})
 SELECT a.area, a.m, a.rate_pct, a.rate_pct - b.rate_pct AS change_pp
 FROM lr a LEFT JOIN lr b ON b.area = a.area AND b.m = CAST(a.m - INTERVAL 1 MONTH AS DATE)"""
+
+# Reference SQL (DuckDB) for the landed lines that staging drops.
+YIELD_REJECTS_SQL = r"""
+SELECT file_name, line_no, period, value, flag, reason FROM (
+  SELECT l.*, CASE
+      WHEN file_name NOT IN (SELECT file_name FROM series_files) THEN 'unknown_file'
+      WHEN period IS NULL OR NOT regexp_full_match(period, '[0-9]{4}-(0[1-9]|1[0-2])') THEN 'bad_period'
+      WHEN value IS NULL OR value IN ('', '.') THEN 'no_value'
+      WHEN NOT regexp_full_match(value, '-?[0-9]+([.,][0-9]+)?') THEN 'bad_value' END AS reason
+  FROM series_lines l WHERE line_no > 8)
+WHERE reason IS NOT NULL"""

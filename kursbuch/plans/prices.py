@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kursbuch.operators import prices as px
-from kursbuch.operators import risk, rolling
+from kursbuch.operators import history, risk, rolling
 from kursbuch.plans.inputs import Inputs
 from kursbuch.sources import sinks
 from kursbuch.sources.versioned import read_replaced, write_step
@@ -24,6 +24,13 @@ def clean_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     return read_replaced(spark, table)
 
 
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every version of each daily price with the landing times between which it was valid."""
+    table = f"{warehouse_dir(spark, root)}/price_history"
+    write_step(history.price_history(Inputs(spark, root).quotes), table)
+    return read_replaced(spark, table)
+
+
 def equities_daily(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the typed equities table with cent prices."""
     table = f"{warehouse_dir(spark, root)}/equities_daily"

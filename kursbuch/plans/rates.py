@@ -22,6 +22,18 @@ def stage_yields(spark: SparkSession, root: str) -> DataFrame:
     return read_replaced(spark, table)
 
 
+def yield_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the landed lines that staging drops, with the reason, as a quarantine table."""
+    table = f"{warehouse_dir(spark, root)}/yield_rejects"
+    i = Inputs(spark, root)
+    write_step(rates.rejected_lines(i.table("series_lines"), i.table("series_files")), table)
+    return read_replaced(spark, table)
+
+
+def yield_curve_fit(spark: SparkSession, root: str) -> DataFrame:
+    return rates.fit_yield_curves(Inputs(spark, root).staged_yields)
+
+
 def yield_curve_wide(spark: SparkSession, root: str) -> DataFrame:
     """Stage the tenors, then build and publish the wide curve from the staged table."""
     wh = warehouse_dir(spark, root)

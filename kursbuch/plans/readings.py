@@ -21,6 +21,11 @@ def ar1_filter(spark: SparkSession, root: str) -> DataFrame:
     return models.ar1_filter(scored, params)
 
 
+def run_spikes(spark: SparkSession, root: str) -> DataFrame:
+    params = read_table(spark, root, "run_params")
+    return models.run_spikes(models.seasonal_baseline(read_table(spark, root, "readings"), params), params)
+
+
 def run_coverage(readings: DataFrame, run_params: DataFrame) -> DataFrame:
     """Missing hours, repeated rows and missing values of every run."""
     per_hour = readings.groupBy("run_id", "ts").agg(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kursbuch.operators import dependence, reports
+from kursbuch.operators import backtest as bt
+from kursbuch.operators import dependence, history, projection, reports
 from kursbuch.plans.inputs import Inputs
 
 
@@ -60,3 +61,19 @@ def yield_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return dependence.benchmark_comparison(i.backtest.daily, i.prices, i.portfolios, benchmark="ZXBX.IX")
+
+
+def basket_risk_mix(spark: SparkSession, root: str) -> DataFrame:
+    return dependence.basket_risk_mix(Inputs(spark, root).backtest.months)
+
+
+def value_projection(spark: SparkSession, root: str) -> DataFrame:
+    return projection.value_projection(Inputs(spark, root).backtest.daily)
+
+
+def restated_month_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each portfolio's monthly return as its month end saw it, beside today's."""
+    i = Inputs(spark, root)
+    held = bt.held_prices(history.price_history(i.quotes), i.holdings)
+    first = history.first_reports(held, i.holdings, i.portfolios)
+    return history.restated_month_returns(first, i.backtest.daily)

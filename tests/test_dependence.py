@@ -1,4 +1,4 @@
-"""Correlations of large baskets, and published macro data (rows are made up)."""
+"""Correlations and risk of baskets, and published macro data (rows are made up)."""
 
 from __future__ import annotations
 
@@ -33,3 +33,45 @@ def test_macro_export_returns_the_rows_of_both_tables(spark, data_dir, folder):
     want = [("rate_daily", r.area, r.dt, 0.0, r.rate_pct) for r in rates.rate_daily(spark, root).collect()]
     want += [("yields_long", r.curve, r.month, r.tenor_years, r.yield_pct) for r in rates.yields_long(spark, root).collect()]
     assert got == sorted(want)
+
+
+def member_months(spark, baskets):
+    """Complete member months of baskets {portfolio_id: returns by member}, 20 days a month."""
+    rows = []
+    for portfolio_id, returns in baskets.items():
+        for i, series in enumerate(returns):
+            days = [(dt.date(2020 + d // 240, 1 + d // 20 % 12, 1 + d % 20), float(r)) for d, r in enumerate(series)]
+            for m in range(0, len(days), 20):
+                rows.append((portfolio_id, f"T{i:02d}", days[m][0].replace(day=1), len(returns), days[m:m + 20]))
+    return spark.createDataFrame(rows, "portfolio_id long, ticker string, m date, n_members long, days array<struct<dt: date, r: double>>")
+
+
+def test_risk_mix_of_odd_baskets(spark):
+    rng = np.random.default_rng(8)
+    market = rng.normal(0, 0.01, 100)
+    baskets = {
+        1: market * rng.uniform(0.3, 1.5, (12, 1)) + rng.normal(0, 0.004, (12, 100)),
+        2: rng.normal(0, 0.01, (3, 100)).repeat(2, 0),                      # every member twice
+        3: np.vstack([market, -market, market * 2]),                        # a perfect hedge
+        4: np.vstack([np.full(100, 0.001), market]),                        # a member that never varies
+        5: market[None, :],
+        6: rng.normal(0, 0.01, (30, 30)),                                   # as many members as days: no rows
+        7: np.zeros((2, 50)),
+    }
+    got = dp.basket_risk_mix(member_months(spark, baskets)).toPandas().sort_values(["portfolio_id", "ticker"])
+    assert set(got.portfolio_id) == {1, 2, 3, 4, 5, 7}
+    for portfolio_id, rows in got.groupby("portfolio_id"):
+        returns = baskets[portfolio_id]
+        vol = lambda x: np.sqrt(252) * np.std(x, ddof=1, axis=-1)
+        weights, lowest = rows.min_weight.to_numpy(), rows.min_vol.iloc[0]
+        assert (rows.n_days == returns.shape[1]).all() and np.allclose(rows.member_vol, vol(returns), atol=1e-12)
+        assert np.allclose(rows.equal_vol, vol(returns.mean(0)), atol=1e-12)
+        assert (weights >= 0).all() and weights.sum() == pytest.approx(1) and vol(weights @ returns) == pytest.approx(lowest, abs=1e-9)
+        # The lowest variance is reached where no member's covariance with the mix is below the mix's own variance.
+        cov = np.atleast_2d(np.cov(returns))
+        assert (cov @ weights).min() >= weights @ cov @ weights * (1 - 1e-6) - 1e-20
+        if rows.equal_vol.iloc[0] < 1e-9:
+            assert rows.risk_share.isna().all()
+        else:
+            assert rows.risk_share.sum() == pytest.approx(1)
+    assert got[got.portfolio_id.isin([3, 4, 7])].min_vol.max() < 1e-9
