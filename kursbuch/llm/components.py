@@ -18,16 +18,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Rounds of the large-star and small-star steps pull all nodes of a component
     to its smallest one; their number grows with the logarithm of its size. The
     steps take minima by aggregation, so a node with very many edges is no group
-    that one task must hold. Edges with a null end are left out.
+    that one task must hold. Edges and minima are read from written tables where they
+    meet, as adaptive execution splits a join of a frequent node only between plain
+    shuffles. Edges with a null end are left out.
     """
     stars = materialize(edges.select("a", "b").where("a != b").distinct(), "edges")
     state = None
     while True:
         links = _both_ways(stars)
-        least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        least = materialize(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "minima")
         large = links.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        downward = large.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        least = downward.groupBy("a").agg(F.min("b").alias("least"))
+        downward = materialize(
+            large.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+        least = materialize(downward.groupBy("a").agg(F.min("b").alias("least")), "minima")
         small = downward.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").unionByName(
             least.select("a", F.col("least").alias("b")))
         stars = materialize(small.distinct(), "edges")
