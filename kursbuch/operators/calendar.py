@@ -25,6 +25,12 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     return days.select(*calendar_columns(d))
 
 
+def with_priced_tickers(calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """The calendar with ``n_priced``, the tickers that have a price on each day: 0 where no market was open."""
+    priced = prices.groupBy(F.col("dt").alias("date_actual")).agg(F.count("*").alias("n_priced"))
+    return calendar.join(priced, "date_actual", "left").select(*calendar.columns, F.coalesce("n_priced", F.lit(0)).cast("bigint").alias("n_priced"))
+
+
 def facts_by_calendar(fact: DataFrame, calendar: DataFrame, date_col: str = "dt") -> DataFrame:
     """Many-to-one join of daily facts to the attributes of a calendar table."""
     return fact.join(calendar, fact[date_col] == calendar["date_actual"], "left")

@@ -67,8 +67,8 @@ def rate_change_mom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """The standard calendar, 1970 to 2049."""
-    return cal.dim_date(spark)
+    """The standard calendar, 1970 to 2049, with the number of tickers priced on each day."""
+    return cal.with_priced_tickers(cal.dim_date(spark), Inputs(spark, root).prices)
 
 
 def ingest_series_files(spark: SparkSession, folder: str, manifest: DataFrame, table: str) -> DataFrame:
