@@ -149,9 +149,11 @@ def yield_sensitivity(daily: DataFrame, staged: DataFrame, curve: str) -> DataFr
     pairs = months.withColumn("tenor_years", tenors).join(yield_changes(staged, curve), ["tenor_years", "m"], "left")
     g = F.when(F.col("dy").isNotNull(), F.col("g"))
     varied = F.max("dy") - F.min("dy") > SAME_YIELD_CHANGE
+    # F.corr divides by zero when all values are equal, even inside a condition that leaves these groups out.
+    corr = F.try_divide(F.covar_pop(g, F.col("dy")), F.stddev_pop("dy") * F.stddev_pop(g))
     return pairs.groupBy("portfolio_id", "tenor_years").agg(
         F.count("dy").alias("n_months"), F.when(varied, F.regr_slope("g", "dy")).alias("slope"),
-        F.when(varied & (F.max(g) > F.min(g)), F.corr(g, F.col("dy"))).alias("corr"))
+        F.when(varied & (F.max(g) > F.min(g)), corr).alias("corr"))
 
 
 def benchmark_comparison(daily: DataFrame, prices: DataFrame, portfolios: DataFrame, benchmark: str) -> DataFrame:

@@ -26,6 +26,21 @@ def test_correlations_do_not_depend_on_how_a_basket_is_cut(spark, monkeypatch):
             assert corr is None if a == "T00" else corr == pytest.approx(np.corrcoef(r[a], r[b])[0, 1])
 
 
+def test_yield_sensitivity_of_months_that_are_all_equal(spark):
+    month = lambda i: dt.date(2020, i + 1, 1)
+    yields = {0.5: [1.0, 1.5, 2.0, 2.5], 1.0: [1.0, 1.5, 2.5, 2.5]}
+    staged = spark.createDataFrame([("C", t, month(i), y) for t, ys in yields.items() for i, y in enumerate(ys)],
+                                   "curve string, tenor_years double, obs_month date, yield_pct double")
+    returns = {1: [0.1, 0.2, 0.4, 0.1], 2: [0.1, 0.0, 0.0, 0.0]}
+    daily = spark.createDataFrame([(p, month(i), r) for p, rs in returns.items() for i, r in enumerate(rs)],
+                                  "portfolio_id long, dt date, r_port double")
+    got = {(r.portfolio_id, r.tenor_years): (r.n_months, r.slope, r.corr) for r in dp.yield_sensitivity(daily, staged, "C").collect()}
+    assert got[1, 0.5] == (3, None, None) and got[2, 0.5] == (3, None, None)
+    assert got[1, 5.0] == (0, None, None)
+    assert got[1, 1.0] == (3, pytest.approx(0.3), pytest.approx(np.corrcoef([0.5, 1.0, 0.0], [0.2, 0.4, 0.1])[0, 1]))
+    assert got[2, 1.0] == (3, pytest.approx(0.0), None)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_macro_export_returns_the_rows_of_both_tables(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
