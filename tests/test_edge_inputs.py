@@ -33,6 +33,14 @@ def test_price_columns_are_found_in_wide_files_and_alias_by_alias(spark, scratch
     assert (found.ticker, found.quote_ts, found.close_eur) == ("A", dt.datetime(2024, 1, 2), 5.5)
 
 
+def test_price_rows_of_several_layouts_are_read_without_a_shuffle(spark, scratch):
+    for i, text in enumerate(["\nDate,Ticker,Close_EUR\n2024-01-02,A,1.5\n2024-01-03,A,\n", 'x,TICKER," dt ","Adj Close"\n0,B,2024-01-02,2.5,more\n']):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/part={i}")
+    found = read_price_csv_folder(spark, scratch)
+    assert sorted((r.ticker, r.quote_ts.day, r.close_eur or 0.0) for r in found.collect()) == [("A", 2, 1.5), ("A", 3, 0.0), ("B", 2, 2.5)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_outside_the_manifest_cannot_fail_yield_staging(spark):
     lines = [("a.csv", 9, "2024-01", "1,5", ""), ("other.csv", 9, "2024-01", "1,5", ""), ("other.csv", 10, "2024-01", "2,5", "")]
     lines = spark.createDataFrame(lines, "file_name string, line_no int, period string, value string, flag string")
