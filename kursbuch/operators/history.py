@@ -155,18 +155,24 @@ def first_reports(history: DataFrame, holdings: DataFrame, portfolios: DataFrame
                            "member_versions")
     counts = materialize(member_counts_at(versions), "member_counts")
 
+    latest = month_number("m") == F.col("portfolio_id.seen")
+
     def complete(views: DataFrame) -> DataFrame:
-        """Complete days of the views; each month end of a portfolio is a backtest of its own."""
+        """Gross days of the views; each month end of a portfolio is a backtest of its own.
+
+        Of the months before the latest only the last day is kept, as it carries the month's drift.
+        """
         run = F.struct("portfolio_id", "seen")
         months = views.select(run.alias("portfolio_id"), "ticker", F.add_months(F.lit(EPOCH), F.col("m")).alias("m"), "start_cash", "tc_bps", "days")
-        return bt.complete_months(months, counts.select(run.alias("portfolio_id"), "n_members"))
+        days = bt.gross_days(bt.complete_months(months, counts.select(run.alias("portfolio_id"), "n_members")))
+        last = F.max("dt").over(Window.partitionBy("portfolio_id", "m"))
+        return days.withColumn("last", last).where(latest | (F.col("dt") == F.col("last"))).drop("last")
 
     seen = F.explode(F.array("m", F.col("m") + 1))
-    recent = materialize(complete(versions.withColumn("seen", seen).where(known_at(F.col("seen")))), "recent_months")
-    latest = month_number("m") == F.col("portfolio_id.seen")
+    recent = materialize(complete(versions.withColumn("seen", seen).where(known_at(F.col("seen")))), "recent_days")
     alone = recent.groupBy("portfolio_id").agg(F.bool_and(latest).alias("alone")).where("alone").select("portfolio_id.*")
     earlier = complete(versions.join(alone, "portfolio_id").where((F.col("m") < F.col("seen") - 1) & known_at(F.col("seen"))))
-    daily = bt.backtest_from_months(recent.unionByName(earlier))
+    daily = bt.backtest_from_days(recent.unionByName(earlier))
     return daily.where(latest).select("portfolio_id.portfolio_id", "m", "dt", "r_port")
 
 
