@@ -165,21 +165,24 @@ def lost_basket_days(months: DataFrame) -> DataFrame:
         (F.sum("short").over(basket) - F.col("own_short")).alias("n_sole"))
 
 
-def return_attribution(kept: DataFrame, daily: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Each member's and the rebalancing cost's part in a portfolio's monthly result, in euros and as a share."""
+def return_attribution(member_months: DataFrame, daily: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Each member's and the rebalancing cost's part in a portfolio's monthly result, in euros and as a share.
+
+    ``member_months`` are the complete ones: in a month all members have the same days as the portfolio's daily backtest.
+    A month's opening values therefore meet each member's returns as one array.
+    """
     w = Window.partitionBy("portfolio_id").orderBy("dt")
     cash = portfolios.select("portfolio_id", F.col("start_cash").cast("double").alias("start_cash"))
     days = daily.join(cash, "portfolio_id").select(
         "portfolio_id", "dt", "m", "cost_applied",
         F.coalesce(F.lag("equity").over(w), F.col("start_cash")).alias("opening"))
     months = days.groupBy("portfolio_id", "m").agg(
-        F.min_by("opening", "dt").alias("month_opening"),
-        F.sum(-F.col("opening") * F.col("cost_applied")).alias("pnl_eur"))
-    members = kept.select("portfolio_id", "ticker", "dt", "m", (F.col("r") / F.col("n_members")).alias("share")).join(
-        days.select("portfolio_id", "dt", "opening"), ["portfolio_id", "dt"]
-    ).groupBy("portfolio_id", "m", "ticker").agg(F.sum(F.col("opening") * F.col("share")).alias("pnl_eur")).join(
-        months.select("portfolio_id", "m", "month_opening"), ["portfolio_id", "m"])
-    cost = months.withColumns({"part": F.lit("cost"), "ticker": F.lit("")})
+        F.sort_array(F.collect_list(F.struct("dt", "opening")))["opening"].alias("openings"),
+        F.sum(-F.col("opening") * F.col("cost_applied")).alias("pnl_eur")).withColumn("month_opening", F.col("openings")[0])
+    gains = F.zip_with(F.sort_array("days"), "openings", lambda d, opening: opening * (d.r / F.col("n_members")))
+    members = member_months.join(months.drop("pnl_eur"), ["portfolio_id", "m"]).select(
+        "portfolio_id", "m", "ticker", F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain).alias("pnl_eur"), "month_opening")
+    cost = months.drop("openings").withColumns({"part": F.lit("cost"), "ticker": F.lit("")})
     return members.withColumn("part", F.lit("member")).unionByName(cost).select(
         "portfolio_id", "m", "part", "ticker", "pnl_eur",
         F.try_divide(F.col("pnl_eur"), F.col("month_opening")).alias("contribution"))

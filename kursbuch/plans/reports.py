@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kursbuch.operators import backtest as bt
 from kursbuch.operators import dependence, history, projection, reports
 from kursbuch.plans.inputs import Inputs
+from kursbuch.storage import materialize
 
 
 def portfolio_with_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +43,8 @@ def lost_basket_days(spark: SparkSession, root: str) -> DataFrame:
 
 def return_attribution(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return reports.return_attribution(i.backtest.kept, i.stored_daily, i.portfolios)
+    months = materialize(i.backtest.months, "member_months")
+    return reports.return_attribution(months, bt.backtest_from_months(months), i.portfolios)
 
 
 def month_spine(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +57,7 @@ def member_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def yield_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return dependence.yield_sensitivity(i.stored_daily, i.staged_yields, curve="CV000AAA")
+    return dependence.yield_sensitivity(i.backtest.daily, i.staged_yields, curve="CV000AAA")
 
 
 def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
