@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kursbuch.operators import prices as px
 from kursbuch.plans.incremental import merge_candidates, read_prices_table
 from kursbuch.storage import ensure_checkpoint_dir
 
@@ -32,7 +31,7 @@ def run_quotes_stream(spark: SparkSession, landing: str, table_dir: str, checkpo
     ensure_checkpoint_dir(spark)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_candidates(batch.sparkSession, table_dir, px.latest_daily_quotes(batch))
+        merge_candidates(batch.sparkSession, table_dir, batch)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing))
